@@ -10,8 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viroscope.operators import deletes as D
+from viroscope.operators import integrity as I
+from viroscope.operators.integrity import duplicate_key_rows
 from viroscope.plans import analyses as A
-from viroscope.sources.tables import read_warehouse
+from viroscope.plans import lines as LN
+from viroscope.plans import load as LD
+from viroscope.plans import marts as M
+from viroscope.plans import reports as RP
+from viroscope.plans import runs as R
+from viroscope.plans import validation as V
+from viroscope.session import new_work_folder
+from viroscope.sources.sinks import commit_folder, materialize_view, write_clustered, write_tables
+from viroscope.sources.tables import read_raw, read_table, read_warehouse, table_path
 
 
 def cohort_abundance_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +63,249 @@ def differential_abundance(spark: SparkSession, folder: str) -> DataFrame:
 
 def differential_abundance_high_confidence(spark: SparkSession, folder: str) -> DataFrame:
     return A.differential_abundance_high_confidence(read_warehouse(spark, folder))
+
+
+# --------------------------------------------------------------------------- snapshot and marts
+
+
+def _out(spark: SparkSession, label: str, out: str | None) -> str:
+    return out or new_work_folder(spark, label)
+
+
+def high_confidence_votus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the high-confidence snapshot (replacing an earlier one), check that
+    votu_id is unique in it, and return the stored rows."""
+    path = table_path(_out(spark, "high-confidence", out), "high_confidence_votus")
+    materialize_view(A.high_confidence_votus(read_warehouse(spark, folder)), path)
+    snapshot = spark.read.parquet(path)
+    repeated = duplicate_key_rows(snapshot, ["votu_id"]).limit(1).count()
+    if repeated:
+        raise ValueError(f"votu_id is not unique in the snapshot at {path}")
+    return snapshot
+
+
+def _mart(name):
+    plan = getattr(M, name)
+
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return plan(read_warehouse(spark, folder))
+
+    job.__name__ = name
+    job.__doc__ = plan.__doc__
+    return job
+
+
+cohort_votu_prevalence = _mart("cohort_votu_prevalence")
+votu_cohort_abundance_summary = _mart("votu_cohort_abundance_summary")
+sample_detection_summary = _mart("sample_detection_summary")
+quality_tier_summary = _mart("quality_tier_summary")
+taxonomy_cohort_abundance = _mart("taxonomy_cohort_abundance")
+enrichment_pattern_summary = _mart("enrichment_pattern_summary")
+enriched_votu_functions = _mart("enriched_votu_functions")
+function_cohort_presence = _mart("function_cohort_presence")
+amr_gene_inventory = _mart("amr_gene_inventory")
+provirus_cohort_share = _mart("provirus_cohort_share")
+top_votus_by_rpkm = _mart("top_votus_by_rpkm")
+cohort_rpkm_quantiles = _mart("cohort_rpkm_quantiles")
+approx_distinct_votus_per_cohort = _mart("approx_distinct_votus_per_cohort")
+
+
+def votu_profile_mart(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the wide per-vOTU profile as a table and return it."""
+    path = table_path(_out(spark, "profile", out), "votu_profile_mart")
+    write_clustered(M.votu_profile_mart(read_warehouse(spark, folder)), path, ["contig_id"])
+    return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------------------- integrity
+
+
+def warehouse_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return I.warehouse_integrity_report(read_warehouse(spark, folder))
+
+
+def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return I.orphan_rows(read_warehouse(spark, folder))
+
+
+def duplicate_gene_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return I.duplicate_gene_rows(read_warehouse(spark, folder).genes)
+
+
+def dedupe_gene_annotations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the deduplicated gene table to a new folder and return it."""
+    path = table_path(_out(spark, "dedupe", out), "dim_gene_annotations")
+    write_clustered(I.dedupe_gene_annotations(read_warehouse(spark, folder).genes), path, ["contig_id"])
+    return spark.read.parquet(path)
+
+
+def cluster_warehouse_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rewrite facts ranged and sorted by (sample_id, votu_id), genes by contig and
+    quality rows by tier, into a new folder; return the rewritten facts."""
+    wh = read_warehouse(spark, folder)
+    out = _out(spark, "clustered", out)
+    layouts = {"fact_votu_metrics": ["sample_id", "votu_id"], "dim_gene_annotations": ["contig_id"],
+               "dim_quality_benchmarks": ["checkv_quality"]}
+
+    def write(staging: str) -> None:
+        for name, df in wh.items():
+            keys = layouts.get(name)
+            if keys:
+                write_clustered(df, table_path(staging, name), keys)
+            else:
+                df.write.parquet(table_path(staging, name))
+
+    commit_folder(spark, out, write)
+    return read_table(spark, out, "fact_votu_metrics")
+
+
+def delete_votus(spark: SparkSession, folder: str, contigs: DataFrame, out: str | None = None) -> DataFrame:
+    """Delete the requested contigs; write the changed tables to a new folder."""
+    result = D.delete_votus(read_warehouse(spark, folder), contigs)
+    out = _out(spark, "delete-votus", out)
+    report = result.report
+    write_tables(spark, [(n, result.warehouse.table(n)) for n in
+                         ("dim_viral_taxonomy", "dim_quality_benchmarks", "dim_gene_annotations")]
+                 + [("_delete_report", report)], out)
+    return spark.read.parquet(table_path(out, "_delete_report"))
+
+
+def delete_samples(spark: SparkSession, folder: str, names: DataFrame, out: str | None = None) -> DataFrame:
+    """Delete the requested samples; write the changed sample table to a new folder."""
+    result = D.delete_samples(read_warehouse(spark, folder), names)
+    out = _out(spark, "delete-samples", out)
+    write_tables(spark, [("dim_samples", result.warehouse.samples), ("_delete_report", result.report)], out)
+    return spark.read.parquet(table_path(out, "_delete_report"))
+
+
+# --------------------------------------------------------------------------- raw lines and validation
+
+
+def validate_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return V.validate_batch(read_raw(spark, folder))
+
+
+def list_violating_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every violating raw line to a quarantine folder and return them."""
+    path = table_path(_out(spark, "quarantine", out), "violating_lines")
+    V.violating_lines(read_raw(spark, folder)).write.partitionBy("run_id").parquet(path)
+    return spark.read.parquet(path).select("run_id", "source", "source_path", "line_no", "table_name", "rule",
+                                           "value")
+
+
+def skipped_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.skipped_lines_report(read_raw(spark, folder))
+
+
+def load_sample_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.load_sample_counts(read_raw(spark, folder))
+
+
+def scan_coverage_files(spark: SparkSession, folder: str) -> DataFrame:
+    return LN.scan_coverage_files(read_raw(spark, folder))
+
+
+def clean_votu_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return LN.clean_votu_summary(read_raw(spark, folder))
+
+
+def collapse_summary_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return LD.collapse_summary_duplicates(read_raw(spark, folder))
+
+
+def _raw_and_status(spark: SparkSession, folder: str):
+    raw = read_raw(spark, folder)
+    return raw, LD.validated_status(raw)
+
+
+def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    raw, status = _raw_and_status(spark, folder)
+    stored = read_warehouse(spark, folder)
+    merged = stored.with_table("dim_viral_taxonomy", LD.load_taxonomy(raw, stored.taxonomy, status)) \
+        .with_table("dim_quality_benchmarks", LD.load_quality(raw, stored.quality, status))
+    return LD.surrogate_keys(stored, merged)
+
+
+def reload_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    raw, status = _raw_and_status(spark, folder)
+    return RP.reload_change_report(raw, read_warehouse(spark, folder), status)
+
+
+def metric_update_report(spark: SparkSession, folder: str) -> DataFrame:
+    raw, status = _raw_and_status(spark, folder)
+    return RP.metric_update_report(raw, read_warehouse(spark, folder), status)
+
+
+def load_samples(spark: SparkSession, folder: str) -> DataFrame:
+    raw, status = _raw_and_status(spark, folder)
+    return LD.load_samples(raw, read_warehouse(spark, folder).samples, status)
+
+
+def load_quality(spark: SparkSession, folder: str) -> DataFrame:
+    raw, status = _raw_and_status(spark, folder)
+    return LD.load_quality(raw, read_warehouse(spark, folder).quality, status)
+
+
+def load_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    raw, status = _raw_and_status(spark, folder)
+    return LD.load_taxonomy(raw, read_warehouse(spark, folder).taxonomy, status)
+
+
+def load_metrics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge kept coverage lines into the fact table, write it (without the
+    name columns) to a new folder and return the merged rows with names."""
+    raw, status = _raw_and_status(spark, folder)
+    stored = read_warehouse(spark, folder)
+    samples = LD.load_samples(raw, stored.samples, status)
+    taxonomy = LD.load_taxonomy(raw, stored.taxonomy, status)
+    quality = LD.load_quality(raw, stored.quality, status)
+    facts = LD.load_metrics(raw, stored, samples, taxonomy, quality, status)
+    out = _out(spark, "facts", out)
+    write_tables(spark, [("fact_votu_metrics_named", facts)], out)
+    named = spark.read.parquet(table_path(out, "fact_votu_metrics_named"))
+    named.drop("sample_name", "contig_id").write.parquet(table_path(out, "fact_votu_metrics"))
+    return named
+
+
+def load_genes(spark: SparkSession, folder: str) -> DataFrame:
+    raw, status = _raw_and_status(spark, folder)
+    return LD.load_genes(raw, read_warehouse(spark, folder).genes, status)
+
+
+def load_genes_replacing(spark: SparkSession, folder: str) -> DataFrame:
+    raw, status = _raw_and_status(spark, folder)
+    return LD.load_genes_replacing(raw, read_warehouse(spark, folder).genes, status)
+
+
+# --------------------------------------------------------------------------- whole loads
+
+
+def load_warehouse(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return R.load_warehouse(spark, read_raw(spark, folder), read_warehouse(spark, folder),
+                            _out(spark, "warehouse", out))
+
+
+def load_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    return R.load_dry_run(read_raw(spark, folder))
+
+
+def load_new_warehouse(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return R.load_new_warehouse(spark, read_raw(spark, folder), _out(spark, "new-warehouse", out))
+
+
+def load_and_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return R.load_and_refresh(spark, read_raw(spark, folder), read_warehouse(spark, folder),
+                              _out(spark, "refresh", out))
+
+
+def load_resume(spark: SparkSession, raw_folder: str, stored_folder: str, out: str | None = None,
+                last_run: int | None = None) -> DataFrame:
+    """Apply the runs of ``raw_folder`` not yet merged into ``stored_folder``."""
+    return R.load_resume(spark, read_raw(spark, raw_folder), stored_folder, _out(spark, "resume", out), last_run)
+
+
+def high_confidence_refresh_diff(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load all runs into a new folder and compare the snapshot before and after."""
+    out = _out(spark, "warehouse", out)
+    R.load_warehouse(spark, read_raw(spark, folder), read_warehouse(spark, folder), out)
+    return RP.high_confidence_refresh_diff(read_warehouse(spark, folder), read_warehouse(spark, out))
