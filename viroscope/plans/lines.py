@@ -62,7 +62,10 @@ def accession_of(sample_name: Column) -> Column:
 
 def manifest_lines(raw: RawRuns) -> DataFrame:
     """Manifest lines with the sample values they propose."""
-    m = raw.manifest
+    return manifest_values(raw.manifest)
+
+
+def manifest_values(m: DataFrame) -> DataFrame:
     cohort_cell = F.when(is_missing("cohort"), F.col("sample")).otherwise(F.col("cohort"))
     return m.select(
         "run_id", "line_no", "sample", "cohort",
@@ -75,14 +78,22 @@ def manifest_lines(raw: RawRuns) -> DataFrame:
 
 def listed_files(raw: RawRuns) -> DataFrame:
     """Per run, the coverage file path of each distinct listed sample."""
-    return (manifest_lines(raw).filter(F.col("sample_name").isNotNull())
+    return listed_in(raw.manifest)
+
+
+def listed_in(manifest: DataFrame) -> DataFrame:
+    return (manifest_values(manifest).filter(F.col("sample_name").isNotNull())
             .select("run_id", F.col("sample_name").alias("listed_sample")).distinct()
             .withColumn("source_path", coverage_path(F.col("listed_sample"))))
 
 
 def run_contigs(raw: RawRuns) -> DataFrame:
     """Per run, the distinct non-missing representative sequences of its summary."""
-    return (raw.summary.select("run_id", present("representative_sequence").alias("contig_id"))
+    return contigs_in(raw.summary)
+
+
+def contigs_in(summary: DataFrame) -> DataFrame:
+    return (summary.select("run_id", present("representative_sequence").alias("contig_id"))
             .filter(F.col("contig_id").isNotNull()).distinct())
 
 
@@ -166,26 +177,35 @@ def measure_value(cell: str, spec) -> Column:
     return to_int(cell) if spec is None else to_decimal(cell, *spec)
 
 
-def coverage_lines(raw: RawRuns) -> DataFrame:
-    """Coverage lines with their sample, whether they are listed, known and kept,
-    and their typed measures."""
-    listed = listed_files(raw).select("run_id", "source_path", F.lit(True).alias("_listed"))
-    known = run_contigs(raw).select("run_id", F.col("contig_id").alias("contig"), F.lit(True).alias("_known"))
-    lines = (raw.coverage.join(listed, ["run_id", "source_path"], "left")
-             .join(known, ["run_id", "contig"], "left"))
-    listed_flag = F.coalesce(F.col("_listed"), F.lit(False))
-    known_flag = F.coalesce(F.col("_known"), F.lit(False))
-    return lines.select(
+def typed_coverage(coverage: DataFrame) -> DataFrame:
+    """Coverage lines with the sample named by their path and typed measures;
+    the raw cells are kept as ``cell_{header}``."""
+    return coverage.select(
         "run_id", "source_path", "line_no", "contig",
         *[F.col(src).alias(f"cell_{src}") for src, _, _ in COVERAGE_MEASURES],
         sample_of_path(F.col("source_path")).alias("sample"),
-        listed_flag.alias("listed"),
-        known_flag.alias("known"),
-        (listed_flag & known_flag).alias("kept"),
         *[measure_value(src, spec).alias(dst) for src, dst, spec in COVERAGE_MEASURES],
     )
 
 
+def classify_coverage(typed: DataFrame, listed: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Mark typed coverage lines as listed (file of a listed sample), known
+    (contig in the run's summary) and kept (both)."""
+    listed = listed.select("run_id", "source_path", F.lit(True).alias("_listed"))
+    known = contigs.select("run_id", F.col("contig_id").alias("contig"), F.lit(True).alias("_known"))
+    lines = typed.join(listed, ["run_id", "source_path"], "left").join(known, ["run_id", "contig"], "left")
+    listed_flag = F.coalesce(F.col("_listed"), F.lit(False))
+    known_flag = F.coalesce(F.col("_known"), F.lit(False))
+    return lines.withColumns({
+        "listed": listed_flag, "known": known_flag, "kept": listed_flag & known_flag}).drop("_listed", "_known")
+
+
+def coverage_lines(raw: RawRuns) -> DataFrame:
+    """Coverage lines with their sample, whether they are listed, known and kept,
+    and their typed measures."""
+    return classify_coverage(typed_coverage(raw.coverage), listed_files(raw), run_contigs(raw))
+
+
 SCAN_COLUMNS = ("run_id", "sample", "line_no", "contig") + tuple(dst for _, dst, _ in COVERAGE_MEASURES)
 
 
@@ -229,20 +249,27 @@ def gene_value(src: str, dst: str, kind) -> Column:
     return _fit(present(src), "dim_gene_annotations", dst)
 
 
-def gene_lines(raw: RawRuns) -> DataFrame:
-    """Gene lines with their skip reason (first that applies), kept flag and typed values."""
-    known = run_contigs(raw).select("run_id", F.col("contig_id").alias("contig_name"),
-                                    F.lit(True).alias("_known"))
-    lines = raw.genes.join(known, ["run_id", "contig_name"], "left")
-    reason = (F.when(is_missing("contig_name"), F.lit("gene_missing_contig"))
-              .when(F.col("_known").isNull(), F.lit("gene_unknown_contig"))
-              .when(is_missing("viral_gene_id"), F.lit("gene_missing_id")))
-    return lines.select(
+def typed_genes(genes: DataFrame) -> DataFrame:
+    """Gene lines with typed values; the raw cells are kept as ``cell_{header}``."""
+    return genes.select(
         "run_id", "line_no", *[F.col(src).alias(f"cell_{src}") for src, _, _ in GENE_VALUES],
-        reason.alias("skip_reason"),
-        reason.isNull().alias("kept"),
         *[gene_value(src, dst, kind).alias(dst) for src, dst, kind in GENE_VALUES],
     )
 
 
+def classify_genes(typed: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Give typed gene lines their skip reason (first that applies) and kept flag."""
+    known = contigs.select("run_id", F.col("contig_id").alias("cell_contig_name"), F.lit(True).alias("_known"))
+    lines = typed.join(known, ["run_id", "cell_contig_name"], "left")
+    reason = (F.when(is_missing("cell_contig_name"), F.lit("gene_missing_contig"))
+              .when(F.col("_known").isNull(), F.lit("gene_unknown_contig"))
+              .when(is_missing("cell_viral_gene_id"), F.lit("gene_missing_id")))
+    return lines.withColumns({"skip_reason": reason, "kept": reason.isNull()}).drop("_known")
+
+
+def gene_lines(raw: RawRuns) -> DataFrame:
+    """Gene lines with their skip reason, kept flag and typed values."""
+    return classify_genes(typed_genes(raw.genes), run_contigs(raw))
+
+
 GENE_COLUMNS = tuple(dst for _, dst, _ in GENE_VALUES)

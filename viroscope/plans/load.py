@@ -100,14 +100,18 @@ def taxonomy_changes(raw: RawRuns, status: DataFrame | None) -> DataFrame:
     return collapse_duplicates(summary_lines(raw, status), ["contig_id"], LINE_ORDER, insert, TAXONOMY_UPDATES)
 
 
-def load_quality(raw: RawRuns, stored: DataFrame, status: DataFrame) -> DataFrame:
-    merged = upsert(stored, quality_changes(raw, status), ["contig_id"], QUALITY_UPDATES,
+def load_quality(raw: RawRuns, stored: DataFrame, status: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+    """Merged quality table; ``changes`` overrides the collapsed summary lines."""
+    changes = quality_changes(raw, status) if changes is None else changes
+    merged = upsert(stored, changes, ["contig_id"], QUALITY_UPDATES,
                     _cols("dim_quality_benchmarks"))
     return _number_new(merged, "dim_quality_benchmarks", "quality_id", ["first_run_id", "first_line_no"], stored)
 
 
-def load_taxonomy(raw: RawRuns, stored: DataFrame, status: DataFrame) -> DataFrame:
-    merged = upsert(stored, taxonomy_changes(raw, status), ["contig_id"], TAXONOMY_UPDATES,
+def load_taxonomy(raw: RawRuns, stored: DataFrame, status: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+    """Merged taxonomy table; ``changes`` overrides the collapsed summary lines."""
+    changes = taxonomy_changes(raw, status) if changes is None else changes
+    merged = upsert(stored, changes, ["contig_id"], TAXONOMY_UPDATES,
                     _cols("dim_viral_taxonomy"))
     return _number_new(merged, "dim_viral_taxonomy", "votu_id", ["first_run_id", "first_line_no"], stored)
 
@@ -152,9 +156,14 @@ def metric_changes(raw: RawRuns, status: DataFrame) -> DataFrame:
 
 
 def load_metrics(raw: RawRuns, stored: Warehouse, samples: DataFrame, taxonomy: DataFrame, quality: DataFrame,
-                 status: DataFrame) -> DataFrame:
-    """Merged fact rows with their sample name and contig, one per (sample, vOTU)."""
-    changes = (metric_changes(raw, status)
+                 status: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+    """Merged fact rows with their sample name and contig, one per (sample, vOTU).
+
+    ``changes`` (per sample_name and contig_id, as :func:`metric_changes`
+    returns) overrides the collapsed coverage lines.
+    """
+    changes = metric_changes(raw, status) if changes is None else changes
+    changes = (changes
                .join(samples.select("sample_name", "sample_id"), "sample_name")
                .join(taxonomy.select("contig_id", "votu_id"), "contig_id")
                .join(quality.select("contig_id", "quality_id"), "contig_id")
@@ -174,13 +183,13 @@ def kept_genes(raw: RawRuns, status: DataFrame) -> DataFrame:
     return accepted_only(L.gene_lines(raw).filter("kept"), status).select("run_id", "line_no", *L.GENE_COLUMNS)
 
 
-def _new_gene_rows(lines: DataFrame, stored: DataFrame) -> DataFrame:
+def new_gene_rows(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return _conform(dense_ids(lines, "gene_id", LINE_ORDER, max_id(stored, "gene_id")), "dim_gene_annotations")
 
 
 def load_genes(raw: RawRuns, stored: DataFrame, status: DataFrame) -> DataFrame:
     """Stored gene rows plus one new row per kept line of an accepted run."""
-    return _conform(stored, "dim_gene_annotations").unionByName(_new_gene_rows(kept_genes(raw, status), stored))
+    return _conform(stored, "dim_gene_annotations").unionByName(new_gene_rows(kept_genes(raw, status), stored))
 
 
 def load_genes_replacing(raw: RawRuns, stored: DataFrame, status: DataFrame) -> DataFrame:
@@ -190,7 +199,7 @@ def load_genes_replacing(raw: RawRuns, stored: DataFrame, status: DataFrame) ->
     latest = lines.groupBy("contig_id").agg(F.max("run_id").alias("_latest"))
     newest = lines.join(latest, "contig_id").filter(F.col("run_id") == F.col("_latest")).drop("_latest")
     kept_stored = stored.join(latest.select("contig_id"), "contig_id", "left_anti")
-    return _conform(kept_stored, "dim_gene_annotations").unionByName(_new_gene_rows(newest, stored))
+    return _conform(kept_stored, "dim_gene_annotations").unionByName(new_gene_rows(newest, stored))
 
 
 # --------------------------------------------------------------------------- whole load

@@ -140,20 +140,50 @@ def _explode(df: DataFrame, source: str, rules: list[Rule], path: Column) -> Dat
     ).select("run_id", "source", "source_path", "line_no", "_hit.table_name", "_hit.rule", "_hit.value")
 
 
-def violating_lines(raw: RawRuns) -> DataFrame:
-    """One row per raw line and rule it breaks, with the offending cell's text."""
-    null_path = F.lit(None).cast("string")
-    manifest = _explode(L.manifest_lines(raw), "raw_manifest", manifest_rules(), null_path)
-    summary = _explode(raw.summary, "raw_votu_summary", summary_rules(), null_path)
-    coverage = _explode(L.coverage_lines(raw).filter("kept"), "raw_coverage", coverage_rules(),
-                        F.col("source_path"))
-    genes = _explode(L.gene_lines(raw).filter("kept"), "raw_gene_annotations", gene_rules(), null_path)
-    return manifest.unionByName(summary).unionByName(coverage).unionByName(genes)
+SOURCES = ("raw_manifest", "raw_votu_summary", "raw_coverage", "raw_gene_annotations")
+
+
+def _null_path():
+    return F.lit(None).cast("string")
+
+
+def manifest_violations(manifest: DataFrame) -> DataFrame:
+    return _explode(L.manifest_values(manifest), "raw_manifest", manifest_rules(), _null_path())
+
 
+def summary_violations(summary: DataFrame) -> DataFrame:
+    return _explode(summary, "raw_votu_summary", summary_rules(), _null_path())
 
-def validate_batch(raw: RawRuns) -> DataFrame:
+
+def coverage_violations(lines: DataFrame) -> DataFrame:
+    """Violations of typed coverage lines (classify them first to keep only kept lines)."""
+    return _explode(lines, "raw_coverage", coverage_rules(), F.col("source_path"))
+
+
+def gene_violations(lines: DataFrame) -> DataFrame:
+    return _explode(lines, "raw_gene_annotations", gene_rules(), _null_path())
+
+
+def violating_lines(raw: RawRuns, sources=SOURCES) -> DataFrame:
+    """One row per raw line and rule it breaks, with the offending cell's text."""
+    parts = []
+    if "raw_manifest" in sources:
+        parts.append(manifest_violations(raw.manifest))
+    if "raw_votu_summary" in sources:
+        parts.append(summary_violations(raw.summary))
+    if "raw_coverage" in sources:
+        parts.append(coverage_violations(L.coverage_lines(raw).filter("kept")))
+    if "raw_gene_annotations" in sources:
+        parts.append(gene_violations(L.gene_lines(raw).filter("kept")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def validate_batch(raw: RawRuns, sources=SOURCES) -> DataFrame:
     """Violation counts per run, table and rule (only counts above zero)."""
-    return violating_lines(raw).groupBy("run_id", "table_name", "rule").agg(
+    return violating_lines(raw, sources).groupBy("run_id", "table_name", "rule").agg(
         F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -163,10 +193,11 @@ def run_ids(raw: RawRuns) -> DataFrame:
             .unionByName(raw.coverage.select("run_id")).unionByName(raw.genes.select("run_id")).distinct())
 
 
-def run_status(raw: RawRuns, violations: DataFrame | None = None) -> DataFrame:
+def run_status(raw: RawRuns, violations: DataFrame | None = None, runs: DataFrame | None = None) -> DataFrame:
     """Per run: total violations and whether the run is accepted (no violation)."""
     violations = validate_batch(raw) if violations is None else violations
     per_run = violations.groupBy("run_id").agg(F.sum("n_rows").alias("violations"))
     n = F.coalesce(F.col("violations"), F.lit(0)).cast("bigint")
-    return run_ids(raw).join(per_run, "run_id", "left").select(
+    runs = run_ids(raw) if runs is None else runs
+    return runs.join(per_run, "run_id", "left").select(
         "run_id", n.alias("violations"), (n == 0).alias("accepted"))
