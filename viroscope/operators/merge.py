@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +100,9 @@ def dense_ids(rows: DataFrame, id_col: str, order_cols: Sequence[str], start: in
               .sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    cached = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = cached.checkpoint(eager=True)
+    cached.unpersist()
     counts = sorted((r[0], r[1]) for r in ranged.groupBy("_pid").count().collect())
     offsets, total = [], 0
     for pid, n in counts:

@@ -273,5 +273,12 @@ def filter_runs(raw: RawRuns, after: int | None = None, upto: int | None = None)
 
 
 def validated_status(raw: RawRuns) -> DataFrame:
-    """Run status, checkpointed so that every merge step sees one fixed decision."""
-    return run_status(raw).checkpoint(eager=True)
+    """Run status, computed once so that every merge step sees one fixed decision.
+
+    The status has one row per pipeline run, so it is small metadata: it is
+    brought to the driver and handed back as a local relation, which cuts the
+    validation plan out of every later step.
+    """
+    status = run_status(raw)
+    rows = status.collect()
+    return raw.manifest.sparkSession.createDataFrame(rows, status.schema)
