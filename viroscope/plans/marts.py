@@ -89,7 +89,7 @@ def quality_tier_summary(wh: Warehouse) -> DataFrame:
     return q.groupBy("checkv_quality").agg(
         F.count(F.lit(1)).alias("n_votus"),
         F.count_if(F.col("provirus")).alias("n_provirus"),
-        F.avg("completeness").cast("double").alias("mean_completeness"),
+        F.avg(F.col("completeness").cast("double")).alias("mean_completeness"),
         F.count_if(F.col("_det").isNotNull()).alias("n_detected"),
     ).select("checkv_quality", F.col("n_votus").cast("bigint"), F.col("n_provirus").cast("bigint"),
              "mean_completeness", F.col("n_detected").cast("bigint"))
