@@ -7,7 +7,7 @@ import pytest
 from conftest import data_dir
 from compare import diff_rows, duckdb_rows, same_rows, spark_rows
 from viroscope.plans import analyses as A
-from viroscope.plans.reference_sql import sql_text
+from viroscope.plans.plain_sql import sql_text
 from viroscope.sources.tables import read_warehouse
 
 ORDERED = {"cohort_abundance_ranking", "cohort_abundance_high_confidence", "hallmark_gene_inventory",
