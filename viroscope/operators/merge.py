@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viroscope.session import ensure_checkpoint_dir
+
 
 def _order(order_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_cols])
@@ -96,6 +98,7 @@ def dense_ids(rows: DataFrame, id_col: str, order_cols: Sequence[str], start: in
     pass and the numbering pass see the same partitions, also when a lost
     executor forces recomputation.  ``order_cols`` should identify a row.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     ranged = (rows.repartitionByRange(*[F.col(c) for c in order_cols])
               .sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
