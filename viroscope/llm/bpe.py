@@ -52,6 +52,11 @@ def read_vocabulary(path: str) -> str:
     return text
 
 
+def default_vocabulary() -> str:
+    """``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 @lru_cache(maxsize=2)
 def _codec(vocabulary: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     """The encoder and the bytes of every token id."""
@@ -182,11 +187,9 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode all ``documents``; digests show whether two runs agree.
 
-    ``tokenizer`` is a vocabulary file, by default ``byte_bpe_50k.json`` in the folder
-    that the environment variable TOKENIZER_DIR names.
+    ``tokenizer`` is a vocabulary file; see :func:`default_vocabulary`.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    vocabulary = read_vocabulary(path)
+    vocabulary = read_vocabulary(tokenizer or default_vocabulary())
     encoded = encode(read(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
     return decode(encoded, vocabulary).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),

@@ -44,10 +44,12 @@ def targets(sizes: DataFrame, weights=WEIGHTS, total: float = TOTAL, most: float
         F.col("limit"), F.coalesce(settled * F.col("weight"), F.col("limit"))).alias("target"))
 
 
-def draw(docs: DataFrame, group: list[str], expected: Column, size: Column, seed: int = 0) -> DataFrame:
+def draw(docs: DataFrame, group: list[str], expected: Column, size: Column, identity: list[str],
+         seed: int = 0) -> DataFrame:
     """Add ``copies``: how often systematic sampling takes each row.
 
-    ``expected`` is a row's expected number of copies.  Prefix sums are exact integers
+    ``expected`` is a row's expected number of copies; the columns ``identity`` tell rows
+    apart and settle their order, together with the size.  Prefix sums are exact integers
     and are taken in two steps: over blocks of a group (by size class and a hash of the
     row), then within each block, so that no task sorts a whole group.
     """
@@ -55,7 +57,7 @@ def draw(docs: DataFrame, group: list[str], expected: Column, size: Column, seed
         "_units": F.round(expected * UNIT).cast("long"),
         "_size": size,
         "_class": F.floor(F.log2(size + 1) * 4).cast("int"),
-        "_hash": F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns], F.lit(seed)),
+        "_hash": F.xxhash64(*identity, F.lit(seed)),
     })
     blocks = max(1, docs.count() // BLOCK)
     df = df.withColumn("_block", F.pmod("_hash", F.lit(blocks)))
@@ -78,22 +80,30 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
              seed: int = 0) -> DataFrame:
     """Decide how often each document goes into the mix.
 
-    Returns the key, ``source``, ``size`` in words, the source's ``source_size`` and
-    ``target``, ``copies`` and ``taken`` (copies times size).  The same table gives the
-    same mix.  A null source is a source like any other; a null text has no words and may
-    be taken without adding any; repeated rows are drawn one by one.
+    Adds ``size`` in words, the source's ``source_size`` and ``target``, ``copies`` and ``taken``
+    (copies times size).  The same table gives the same mix.  A null source is a source
+    like any other; a null text has no words and may be taken without adding any; repeated
+    rows are drawn one by one.  Columns of ``docs`` with the name of an added one are replaced.
     """
-    sized = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias(
-        "size")), "text-sizes")
+    docs = docs.drop("size", "source_size", "target", "copies", "taken")
+    rows = stored(docs.withColumns({"size": word_count(F.col(text)), "_row": F.monotonically_increasing_id()}),
+                  "sized-texts")
+    sized = rows.select("_row", F.col(key).alias("key"), F.col(source).alias("source"), "size")
     goals = stored(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "source-targets")
     joined = sized.alias("d").join(goals.alias("g"), F.col("d.source").eqNullSafe(F.col("g.source"))).select(
         "d.*", "g.source_size", "g.target")
     share = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    return draw(joined, ["source"], share, F.col("size"), seed).select(
-        F.col("key").alias(key), "source", "size", "source_size", "target", "copies",
-        (F.col("copies") * F.col("size")).alias("taken"))
+    drawn = draw(joined, ["source"], share, F.col("size"), ["key", "size"], seed).select(
+        "_row", "source_size", "target", "copies")
+    return rows.join(drawn, "_row").drop("_row").withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def mix(planned: DataFrame) -> DataFrame:
+    """Repeat every row of a plan as often as it is taken, without the plan's columns."""
+    return planned.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop(
+        "_copy", "size", "source_size", "target", "copies", "taken")
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Plan the mix of all ``documents``."""
-    return plan_mix(read(spark, folder, "documents"))
+    return plan_mix(read(spark, folder, "documents").select("doc_id", "text", "source")).drop("text", "source")

@@ -61,7 +61,7 @@ def signatures(keys: np.ndarray, weights: np.ndarray, of: np.ndarray, n: int, si
 
 
 def sign(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``bands`` (one hash per band) and ``sketch`` (one byte per component)."""
+    """Add ``bands`` (a hash per band; none for a text without words) and ``sketch`` (a byte per component)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, words in pieces(batch.column(batch.schema.get_field_index(text)), 1 << 19):
@@ -80,10 +80,11 @@ def sign(docs: DataFrame, text: str = "text") -> DataFrame:
                     bands = mixed(bands + found[:, k::ROWS] + np.uint64(k))
                 bands = mixed(bands + np.arange(BANDS, dtype=np.uint64))
                 sketch = (found & np.uint64(255)).astype(np.uint8)
+                filled = words.counts > 0
+                edges = np.concatenate([[0], np.cumsum(filled)]).astype(np.int32) * BANDS
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(start, n).columns,
-                     pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * BANDS,
-                                              pa.array(bands.view(np.int64).ravel())),
+                     pa.ListArray.from_arrays(edges, pa.array(bands[filled].view(np.int64).ravel())),
                      pa.array([row.tobytes() for row in sketch], pa.binary())],
                     schema=pa.schema([*batch.schema, ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())]))
 
@@ -181,20 +182,19 @@ def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     docs = docs.drop("class_id", "class_size", "kept")
     words = F.btrim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SPACE, " "))
-    rows = stored(sign(docs.select(F.col(key).alias("key"), words.alias("text"), F.sha2(words, 256).alias("digest"),
-                                   F.monotonically_increasing_id().alias("row"))), "signed-texts")
-    alike = stored(rows.groupBy("digest").agg(F.min("row").alias("node")), "equal-texts")
-    nodes = rows.filter("text != ''").join(alike.select("node"), rows["row"] == F.col("node"), "left_semi").withColumnRenamed(
-        "row", "node")
-    labels = classes(nodes)
-    placed = rows.select("key", "row", "digest").join(alike, "digest").join(labels, "node", "left").select(
-        "key", "row", F.coalesce("class", "node").alias("class"))
+    rows = stored(sign(docs.withColumns({"_digest": F.sha2(words, 256), "_row": F.monotonically_increasing_id()}), text),
+                  "signed-texts")
+    alike = stored(rows.groupBy("_digest").agg(F.min("_row").alias("node")), "equal-texts")
+    nodes = rows.select(F.col("_row").alias("node"), F.col(text).alias("text"), "bands", "sketch").filter(
+        F.size("bands") > 0).join(alike.select("node"), "node", "left_semi")
+    placed = rows.select(F.col(key).alias("key"), "_row", "_digest").join(alike, "_digest").join(
+        classes(nodes), "node", "left").select("key", "_row", F.coalesce("class", "node").alias("class"))
     groups = placed.groupBy("class").agg(F.min("key").alias("class_id"), F.count("*").alias("class_size"),
-                                         F.coalesce(F.min_by("row", "key"), F.min("row")).alias("keep_row"))
-    return placed.join(groups, "class").select(
-        F.col("key").alias(key), "class_id", "class_size", (F.col("row") == F.col("keep_row")).alias("kept"))
+                                         F.coalesce(F.min_by("_row", "key"), F.min("_row")).alias("keep"))
+    marks = placed.join(groups, "class").select("_row", "class_id", "class_size", (F.col("_row") == F.col("keep")).alias("kept"))
+    return rows.select(*docs.columns, "_row").join(marks, "_row").select(*docs.columns, "class_id", "class_size", "kept")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of near duplicates among all ``documents``."""
-    return mark_near_copies(read(spark, folder, "documents"))
+    return mark_near_copies(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
