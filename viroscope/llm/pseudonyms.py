@@ -110,8 +110,13 @@ def pseudonym(kind: str, text: str, permute: Permutation, back: bool = False) ->
         day = _day(text)
         if not day:
             return None
-        new = permute.apply(day[0].toordinal() - _FIRST_DAY, _DAYS, kind, back)
-        return kind, day[1](datetime.date.fromordinal(_FIRST_DAY + new))
+        new = day[0].toordinal() - _FIRST_DAY
+        while True:
+            new = permute.apply(new, _DAYS, kind, back)
+            written = day[1](datetime.date.fromordinal(_FIRST_DAY + new))
+            # 25/12/2020 can only be read day first, and so must its pseudonym
+            if _day(written)[0].toordinal() == _FIRST_DAY + new:
+                return kind, written
     if kind == "card":
         body = digits[:-1]
         if check_digit(body) == digits[-1]:
