@@ -100,8 +100,8 @@ def similarity(a: bytes, b: bytes) -> float:
     return both / max(1, len(left) + len(right) - both)
 
 
-def confirm(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Keep the pairs (a, b) whose texts are similar enough."""
+def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Keep the pairs (a, b) whose texts are similar enough; ``texts`` has node, text and sketch."""
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SIZE)
@@ -110,15 +110,17 @@ def confirm(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [similarity(a.as_py().encode(), b.as_py().encode()) >= SIMILAR
-                    for a, b in zip(batch.column(2), batch.column(3))]
+            both = batch.column(2).to_pylist()
+            keep = [similarity(*(text.encode() for text in texts)) >= SIMILAR for texts in both]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    for test, column in ((agree, "sketch"), (similar, "text")):
-        side = nodes.select("node", column)
-        pairs = stored(pairs.join(side.toDF("a", "left"), "a").join(side.toDF("b", "right"), "b")
-                       .select("a", "b", "left", "right").mapInArrow(test, "a long, b long"), "similar-pairs")
-    return pairs
+    sketches = texts.select("node", "sketch")
+    likely = stored(pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
+                    .select("a", "b", "left", "right").mapInArrow(agree, "a long, b long"), "likely-pairs")
+    # every text moves once to meet its pairs, and only those in pairs move again
+    return stored(likely.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+                  .join(texts.select("node", "text"), "node").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
+                  .mapInArrow(similar, "a long, b long"), "similar-pairs")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -142,10 +144,12 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def classes(nodes: DataFrame) -> DataFrame:
-    """Classes of similar texts among ``nodes`` (node, text, bands, sketch): (node, class) of linked ones."""
-    spark = nodes.sparkSession
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+def classes(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Classes of similar texts: (node, class) of those that have a similar one.
+
+    ``members`` has a row (node, bucket) for every band of every distinct text.
+    """
+    spark = members.sparkSession
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "bucket-members")
     links = spark.createDataFrame([], "a long, b long")
@@ -163,7 +167,7 @@ def classes(nodes: DataFrame) -> DataFrame:
             F.struct(F.col("high").alias("leader"), (F.col("class") != F.col("high_class")).alias("apart")))).alias("l"))
         pairs = pairs.filter("l.apart").select(F.least("node", "l.leader").alias("a"),
                                                F.greatest("node", "l.leader").alias("b")).distinct()
-        found = confirm(pairs, nodes)
+        found = confirm(pairs, texts)
         if found.isEmpty():
             break
         links = links.union(found)
@@ -185,10 +189,11 @@ def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     rows = stored(sign(docs.withColumns({"_digest": F.sha2(words, 256), "_row": F.monotonically_increasing_id()}), text),
                   "signed-texts")
     alike = stored(rows.groupBy("_digest").agg(F.min("_row").alias("node")), "equal-texts")
-    nodes = rows.select(F.col("_row").alias("node"), F.col(text).alias("text"), "bands", "sketch").filter(
-        F.size("bands") > 0).join(alike.select("node"), "node", "left_semi")
+    members = stored(rows.select(F.col("_row").alias("node"), "bands").join(alike, "node", "left_semi")
+                     .select("node", F.explode("bands").alias("bucket")), "text-bands")
+    texts = rows.select(F.col("_row").alias("node"), F.col(text).alias("text"), "sketch")
     placed = rows.select(F.col(key).alias("key"), "_row", "_digest").join(alike, "_digest").join(
-        classes(nodes), "node", "left").select("key", "_row", F.coalesce("class", "node").alias("class"))
+        classes(members, texts), "node", "left").select("key", "_row", F.coalesce("class", "node").alias("class"))
     groups = placed.groupBy("class").agg(F.min("key").alias("class_id"), F.count("*").alias("class_size"),
                                          F.coalesce(F.min_by("_row", "key"), F.min("_row")).alias("keep"))
     marks = placed.join(groups, "class").select("_row", "class_id", "class_size", (F.col("_row") == F.col("keep")).alias("kept"))
