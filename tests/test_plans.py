@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from datasets import data_dir
 from viroscope.plans import analyses as A
 from viroscope.plans import marts as M
 from viroscope.sources.tables import read_warehouse

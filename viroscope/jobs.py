@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viroscope.operators import deletes as D
 from viroscope.operators import integrity as I
-from viroscope.operators.integrity import duplicate_key_rows
 from viroscope.plans import analyses as A
 from viroscope.plans import lines as LN
 from viroscope.plans import load as LD
@@ -20,7 +19,8 @@ from viroscope.plans import marts as M
 from viroscope.plans import reports as RP
 from viroscope.plans import runs as R
 from viroscope.plans import validation as V
-from viroscope.session import new_work_folder
+from viroscope.session import new_work_folder, snapshot_folder
+from viroscope.sources import tsv
 from viroscope.sources.sinks import commit_folder, materialize_view, write_clustered, write_tables
 from viroscope.sources.tables import read_raw, read_table, read_warehouse, table_path
 
@@ -73,15 +73,13 @@ def _out(spark: SparkSession, label: str, out: str | None) -> str:
 
 
 def high_confidence_votus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Store the high-confidence snapshot (replacing an earlier one), check that
-    votu_id is unique in it, and return the stored rows."""
-    path = table_path(_out(spark, "high-confidence", out), "high_confidence_votus")
-    materialize_view(A.high_confidence_votus(read_warehouse(spark, folder)), path)
-    snapshot = spark.read.parquet(path)
-    repeated = duplicate_key_rows(snapshot, ["votu_id"]).limit(1).count()
-    if repeated:
-        raise ValueError(f"votu_id is not unique in the snapshot at {path}")
-    return snapshot
+    """Store the high-confidence snapshot of a warehouse folder and return its rows.
+
+    Running the job again replaces the snapshot; one with a repeated votu_id never does.
+    """
+    out = out or snapshot_folder(spark, folder)
+    return materialize_view(A.high_confidence_votus(read_warehouse(spark, folder)),
+                            table_path(out, "high_confidence_votus"), ["votu_id"])
 
 
 def _mart(name):
@@ -145,7 +143,7 @@ def cluster_warehouse_tables(spark: SparkSession, folder: str, out: str | None =
     wh = read_warehouse(spark, folder)
     out = _out(spark, "clustered", out)
     layouts = {"fact_votu_metrics": ["sample_id", "votu_id"], "dim_gene_annotations": ["contig_id"],
-               "dim_quality_benchmarks": ["checkv_quality"]}
+               "dim_quality_benchmarks": ["checkv_quality", "contig_id"]}
 
     def write(staging: str) -> None:
         for name, df in wh.items():
@@ -188,8 +186,9 @@ def validate_batch(spark: SparkSession, folder: str) -> DataFrame:
 def list_violating_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every violating raw line to a quarantine folder and return them."""
     path = table_path(_out(spark, "quarantine", out), "violating_lines")
-    V.violating_lines(read_raw(spark, folder)).write.partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select("run_id", "source", "source_path", "line_no", "table_name", "rule",
+    found = V.violating_lines(read_raw(spark, folder))
+    found.write.partitionBy("run_id").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select("run_id", "source", "source_path", "line_no", "table_name", "rule",
                                            "value")
 
 
@@ -285,6 +284,23 @@ def load_warehouse(spark: SparkSession, folder: str, out: str | None = None) ->
                             _out(spark, "warehouse", out))
 
 
+def load_tsv_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the run folders whose text lines are in ``tsv_lines`` into the stored warehouse."""
+    return R.load_run_folders(spark, read_table(spark, folder, "tsv_lines"), read_warehouse(spark, folder),
+                              new_work_folder(spark, "parsed-runs"), _out(spark, "warehouse", out))
+
+
+def load_run_folder(spark: SparkSession, run_folder: str, run_id: int, folder: str, out: str | None = None) -> DataFrame:
+    """Load one pipeline run's output folder into the warehouse stored in ``folder``."""
+    return R.load_run_folders(spark, tsv.read_lines(spark, run_folder, run_id), read_warehouse(spark, folder),
+                              new_work_folder(spark, "parsed-runs"), _out(spark, "warehouse", out))
+
+
+def malformed_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of run folders with more or fewer fields than their file's header."""
+    return tsv.malformed_lines(read_table(spark, folder, "tsv_lines"))
+
+
 def load_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     return R.load_dry_run(read_raw(spark, folder))
 

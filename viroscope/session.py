@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -20,12 +21,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "viroscope",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "viroscope",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8      # on a cluster Spark's setting holds
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -64,3 +68,9 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def snapshot_folder(spark: SparkSession, folder: str) -> str:
+    """The one folder below the shared checkpoint folder for snapshots of the tables in ``folder``."""
+    root = ensure_checkpoint_dir(spark).removeprefix("file:")
+    return os.path.join(root, "snapshots", hashlib.sha256(folder.encode()).hexdigest()[:16])

@@ -72,14 +72,24 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame] | Iterable
     return commit_folder(spark, out, write)
 
 
-def materialize_view(df: DataFrame, path: str) -> str:
+def materialize_view(df: DataFrame, path: str, unique: list[str]) -> DataFrame:
     """Store ``df`` as a snapshot at ``path``, replacing an earlier snapshot.
 
-    The snapshot does not follow later changes of the tables it was computed
-    from; calling this again is the refresh.  ``df`` must not read ``path``.
+    The rows are written aside and checked first: if ``unique`` repeats, the earlier
+    snapshot stays as it is.  A snapshot does not follow later changes of the tables it
+    was computed from; calling this again is the refresh.
     """
-    df.write.mode("overwrite").parquet(path)
-    return path
+    spark = df.sparkSession
+    aside = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    try:
+        df.write.parquet(aside)
+        fresh = spark.read.schema(df.schema).parquet(aside)
+        if not fresh.groupBy(*unique).count().filter("count > 1").isEmpty():
+            raise ValueError(f"{', '.join(unique)} is not unique; the snapshot at {path} was not replaced")
+        fresh.write.mode("overwrite").parquet(path)
+    finally:
+        _remove_own(spark, aside)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, keys: list[str], range_partition: bool = True,
