@@ -9,7 +9,7 @@ target whichever offset comes up.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viroscope.llm.storage import read, stored, word_count
@@ -18,7 +18,7 @@ WEIGHTS = (5, 2, 1)         # of the sources in order of their names, repeating
 TOTAL = 1.5                 # words of the mix over words of the corpus
 MOST = 2.0                  # a source's target over its size, at most
 UNIT = 1 << 32              # copies are counted in fractions of this, exactly
-BLOCK = 500_000             # documents of one source that are sorted together, about
+BLOCK = 50_000              # documents that are sorted together, about
 
 
 def targets(sizes: DataFrame, weights=WEIGHTS, total: float = TOTAL, most: float = MOST) -> DataFrame:
@@ -44,38 +44,6 @@ def targets(sizes: DataFrame, weights=WEIGHTS, total: float = TOTAL, most: float
         F.col("limit"), F.coalesce(settled * F.col("weight"), F.col("limit"))).alias("target"))
 
 
-def draw(docs: DataFrame, group: list[str], expected: Column, size: Column, identity: list[str],
-         seed: int = 0) -> DataFrame:
-    """Add ``copies``: how often systematic sampling takes each row.
-
-    ``expected`` is a row's expected number of copies; the columns ``identity`` tell rows
-    apart and settle their order, together with the size.  Prefix sums are exact integers
-    and are taken in two steps: over blocks of a group (by size class and a hash of the
-    row), then within each block, so that no task sorts a whole group.
-    """
-    df = docs.withColumns({
-        "_units": F.round(expected * UNIT).cast("long"),
-        "_size": size,
-        "_class": F.floor(F.log2(size + 1) * 4).cast("int"),
-        "_hash": F.xxhash64(*identity, F.lit(seed)),
-    })
-    blocks = max(1, docs.count() // BLOCK)
-    df = df.withColumn("_block", F.pmod("_hash", F.lit(blocks)))
-    keys = [*group, "_class", "_block"]
-    sums = df.groupBy(*keys).agg(F.sum(F.col("_units").cast("decimal(38,0)")).alias("_sum"))
-    earlier = Window.partitionBy(*group).orderBy("_class", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.pmod(F.xxhash64(*group, F.lit(seed)), F.lit(UNIT)).cast("decimal(38,0)")
-    starts = sums.select(*keys, F.pmod(F.coalesce(F.sum("_sum").over(earlier), F.lit(0).cast("decimal(38,0)")) + offset,
-                                       F.lit(UNIT).cast("decimal(38,0)")).cast("long").alias("_start"))
-    joined = df.alias("d").join(starts.alias("s"), [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]).select(
-        "d.*", "s._start")
-    upto = F.col("_start") + F.sum("_units").over(
-        Window.partitionBy(*keys).orderBy("_size", "_hash").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return joined.withColumn("_upto", upto).select(
-        *docs.columns, (F.floor(F.col("_upto") / UNIT) - F.floor((F.col("_upto") - F.col("_units")) / UNIT))
-        .cast("int").alias("copies"))
-
-
 def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
              seed: int = 0) -> DataFrame:
     """Decide how often each document goes into the mix.
@@ -84,18 +52,37 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     (copies times size).  The same table gives the same mix.  A null source is a source
     like any other; a null text has no words and may be taken without adding any; repeated
     rows are drawn one by one.  Columns of ``docs`` with the name of an added one are replaced.
+
+    No task sorts a whole source: prefix sums run over blocks of a source first (by size
+    class and a hash of the row) and then within each block.  They are exact integers.
     """
     docs = docs.drop("size", "source_size", "target", "copies", "taken")
-    rows = stored(docs.withColumns({"size": word_count(F.col(text)), "_row": F.monotonically_increasing_id()}),
-                  "sized-texts")
-    sized = rows.select("_row", F.col(key).alias("key"), F.col(source).alias("source"), "size")
-    goals = stored(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "source-targets")
-    joined = sized.alias("d").join(goals.alias("g"), F.col("d.source").eqNullSafe(F.col("g.source"))).select(
-        "d.*", "g.source_size", "g.target")
-    share = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    drawn = draw(joined, ["source"], share, F.col("size"), ["key", "size"], seed).select(
-        "_row", "source_size", "target", "copies")
-    return rows.join(drawn, "_row").drop("_row").withColumn("taken", F.col("copies") * F.col("size"))
+    blocks = max(1, docs.count() // BLOCK)
+    sized = docs.withColumn("size", word_count(F.col(text))).withColumns({
+        "_source": F.col(source), "_class": F.floor(F.log2(F.col("size") + 1) * 4).cast("int"),
+        "_hash": F.xxhash64(key, "size", F.lit(seed))}).withColumn("_block", F.pmod("_hash", F.lit(blocks)))
+    keys = ["_source", "_class", "_block"]
+    cells = stored(sized.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("size").alias("size")), "source-blocks")
+
+    goals = targets(cells.groupBy(F.col("_source").alias("source")).agg(F.sum("size").alias("source_size")))
+    units = F.round(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * UNIT).cast("long")
+    exact = "decimal(38,0)"
+    earlier = Window.partitionBy("_source").orderBy("_class", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.col("n").cast("decimal(19,0)") * F.col("units").cast("decimal(19,0)")).over(earlier),
+                        F.lit(0)).cast(exact)
+    offset = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(UNIT)).cast(exact)
+    starts = stored(cells.drop("size").join(goals.withColumn("units", units), F.col("_source").eqNullSafe(F.col("source")))
+                    .select(*keys, "source_size", "target", "units",
+                            F.pmod(before + offset, F.lit(UNIT).cast(exact)).cast("long").alias("start")), "block-starts")
+
+    joined = sized.alias("d").join(starts.alias("s"), [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]).select(
+        "d.*", "s.source_size", "s.target", "s.units", "s.start")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("size", "_hash"))
+    upto = F.col("start") + place * F.col("units")
+    return joined.withColumn("_upto", upto).select(
+        *docs.columns, "size", "source_size", "target",
+        (F.floor(F.col("_upto") / UNIT) - F.floor((F.col("_upto") - F.col("units")) / UNIT)).cast("int").alias("copies"),
+    ).withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def mix(planned: DataFrame) -> DataFrame:
@@ -106,4 +93,4 @@ def mix(planned: DataFrame) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Plan the mix of all ``documents``."""
-    return plan_mix(read(spark, folder, "documents").select("doc_id", "text", "source")).drop("text", "source")
+    return plan_mix(read(spark, folder, "documents").select("doc_id", "text", "source")).drop("text")
