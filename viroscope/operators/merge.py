@@ -109,10 +109,10 @@ def dense_ids(rows: DataFrame, id_col: str, order_cols: Sequence[str], start: in
     counts = sorted((r[0], r[1]) for r in ranged.groupBy("_pid").count().collect())
     offsets, total = [], 0
     for pid, n in counts:
-        offsets += [F.lit(pid), F.lit(total)]
+        offsets.append((pid, total))
         total += n
-    if not offsets:
-        return ranged.drop("_pid", "_pos").withColumn(id_col, F.lit(None).cast("bigint"))
-    offset = F.element_at(F.create_map(*offsets), F.col("_pid"))
+    # joined, as a literal map would be searched entry by entry for every row
+    by_part = rows.sparkSession.createDataFrame(offsets, "_pid int, _offset bigint")
     local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return ranged.withColumn(id_col, (F.lit(start + 1) + offset + local).cast("bigint")).drop("_pid", "_pos")
+    return ranged.join(F.broadcast(by_part), "_pid").withColumn(
+        id_col, (F.lit(start + 1) + F.col("_offset") + local).cast("bigint")).drop("_pid", "_pos", "_offset")
