@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 
@@ -88,9 +89,9 @@ def test_missing_segment_is_noticed(spark, scratch):
     path = os.path.join(scratch, "archives")
     warc.write_archives(spark.createDataFrame([(1, "u", "x" * 200_000)], "page_id bigint, url string, html string"), path)
     (file,) = [f for f in os.listdir(path) if f.startswith("part-") and os.path.getsize(os.path.join(path, f))]
-    with open(os.path.join(path, file), "rb") as archive:
-        records = archive.read().split(b"\r\n\r\nWARC/1.1\r\n")
+    with gzip.open(os.path.join(path, file)) as archive:
+        _, first, _, *others = archive.read().split(b"WARC/1.1\r\n")
     os.makedirs(os.path.join(scratch, "damaged"))
     with open(os.path.join(scratch, "damaged", "part.warc"), "wb") as archive:
-        archive.write(b"\r\n\r\nWARC/1.1\r\n".join(records[:1] + records[2:]))
+        archive.write(b"WARC/1.1\r\n".join([b"", first, *others]))
     assert [r.complete for r in warc.read_pages(spark, os.path.join(scratch, "damaged")).collect()] == [False]

@@ -5,8 +5,8 @@ its identifier.  The reader groups continuations by that identifier, puts them i
 checks the total length and undoes the chunked transfer framing.  Pages whose content an
 earlier record holds become revisit records without content.
 
-Spark's text source does the file work: records are separated by blank lines and a
-version line, which makes archives splittable, wherever they are stored.
+Spark's text source does the file work, wherever archives are stored: a record begins
+with a version line, which therefore serves as the separator of lines.
 """
 
 from __future__ import annotations
@@ -24,12 +24,14 @@ from viroscope.llm.storage import new_folder, read, stored
 
 VERSION = b"WARC/1.1\r\n"
 BETWEEN = b"\r\n\r\n"
+HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SHARED = 1000               # bytes of content from which a page can be a revisit
 SEGMENT = 1 << 16           # bytes of a record's block, at most
 CHUNK = 1 << 13             # bytes of a transfer chunk
 
 RECORD = """origin string, id string, type string, uri string, page_id string, refers_to string, digest string,
-            segment int, total long, whole boolean, block binary"""
+            segment int, segmented boolean, total long, whole boolean, block binary"""
 
 
 def _record(headers: list[tuple[str, object]], block: bytes) -> bytes:
@@ -71,13 +73,16 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     content = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = stored(pages.select(F.col(key).alias("key"), F.col(url).alias("url"), content.alias("payload"),
                                F.sha1(content).alias("digest"), F.monotonically_increasing_id().alias("row")), "pages")
-    first = (rows.filter(F.octet_length("payload") >= SHARED).groupBy("digest")
-             .agg(F.coalesce(F.max_by("row", "key"), F.max("row")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select("digest", "first"))
+    newest = F.struct(F.col("key").isNotNull(), "key", "row")
+    first = stored(rows.filter(F.octet_length("payload") >= SHARED).groupBy("digest")
+                   .agg(F.max(newest).alias("first"), F.count("*").alias("n")).filter("n > 1")
+                   .select("digest", F.col("first.row").alias("first"), F.col("first.key").cast("string").alias("first_key")),
+                   "shared-pages")
+    revisit = F.coalesce(F.col("first") != F.col("row"), F.lit(False))
     records = rows.join(first, "digest", "left").select(
-        F.col("key").cast("string"), F.col("url"), "row", "digest",
-        F.when(F.col("first") != F.col("row"), F.col("first")).alias("first"),
-        F.when(F.coalesce(F.col("first") == F.col("row"), F.lit(True)), F.col("payload")).alias("payload"))
+        F.col("key").cast("string"), "url", "row", "digest", F.octet_length("payload").alias("size"),
+        F.when(revisit, F.col("first")).alias("first"), F.when(revisit, F.col("first_key")).alias("first_key"),
+        F.when(~revisit, F.col("payload")).alias("payload"))
     run = hashlib.sha256(path.encode()).hexdigest()[:16]
 
     def identifier(row: int) -> str:
@@ -86,18 +91,18 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for page, link, row, digest, refers, payload in zip(*batch.columns):
+            for page, link, row, digest, size, refers, refers_key, payload in zip(*batch.columns):
                 uri = link.as_py() and re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", link.as_py())
                 common = [("WARC-Type", "revisit" if refers.is_valid else "response"),
                           ("WARC-Record-ID", identifier(row.as_py())), ("WARC-Target-URI", uri),
                           ("X-Page-ID", page.as_py()),
                           ("WARC-Payload-Digest", "sha1:" + base64.b32encode(bytes.fromhex(digest.as_py())).decode())]
                 if refers.is_valid:
-                    out.append(_record([*common, ("WARC-Refers-To", identifier(refers.as_py())), (
-                        "WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")], b""))
+                    out.append(_record([*common, ("WARC-Refers-To", identifier(refers.as_py())),
+                                        ("X-Refers-To-Page-ID", refers_key.as_py()), ("WARC-Profile", PROFILE)],
+                                       HTTP + b"Content-Length: %d" % size.as_py() + BETWEEN))
                     continue
-                block = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
-                         + chunked(payload.as_py()))
+                block = HTTP + b"Transfer-Encoding: chunked" + BETWEEN + chunked(payload.as_py())
                 if len(block) <= SEGMENT:
                     out.append(_record(common, block))
                     continue
@@ -111,7 +116,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
             yield pa.record_batch({"record": pa.array(out, pa.binary())})
 
     (records.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", BETWEEN.decode()).text(path))
+     .write.option("lineSep", BETWEEN.decode()).option("compression", "gzip").text(path))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -119,36 +124,39 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``whole`` is false for a record with less content than it declares.
     """
-    pieces = spark.read.option("lineSep", (BETWEEN + VERSION).decode()).text(path).select(F.col("value").cast("binary"))
+    pieces = spark.read.option("lineSep", VERSION.decode()).text(path).select(F.col("value").cast("binary"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row(headers: dict[str, str], block: bytes) -> dict:
             get, size = headers.get, int(headers.get("content-length", 0))
             name = get("warc-record-id")
             return {"origin": get("warc-segment-origin-id", name), "id": name, "type": get("warc-type"),
-                    "uri": get("warc-target-uri"), "page_id": get("x-page-id"), "refers_to": get("warc-refers-to"),
-                    "digest": get("warc-payload-digest"), "segment": int(get("warc-segment-number", 1)),
+                    "uri": get("warc-target-uri"), "page_id": get("x-page-id"), "refers_to": get("x-refers-to-page-id"),
+                    "digest": get("warc-payload-digest"), "segment": int(get("warc-segment-number", 1)), "segmented": "warc-segment-number" in headers,
                     "total": int(headers["warc-segment-total-length"]) if "warc-segment-total-length" in headers else None,
                     "whole": len(block) >= size, "block": block[:size]}
 
         schema = pa.schema([("origin", pa.string()), ("id", pa.string()), ("type", pa.string()), ("uri", pa.string()),
                             ("page_id", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()),
-                            ("segment", pa.int32()), ("total", pa.int64()), ("whole", pa.bool_()), ("block", pa.binary())])
+                            ("segment", pa.int32()), ("segmented", pa.bool_()), ("total", pa.int64()), ("whole", pa.bool_()), ("block", pa.binary())])
         headers, block = None, b""
         for batch in batches:
             out = []
             for piece in batch.column(0).to_pylist():
                 if headers is not None and len(block) < int(headers.get("content-length", 0)):
-                    block += BETWEEN + VERSION + piece      # content that looks like the start of a record
+                    block += VERSION + piece        # content that looks like the start of a record
                     continue
                 if headers is not None:
                     out.append(row(headers, block))
-                head, _, block = piece.removeprefix(VERSION).partition(BETWEEN)
+                    headers = None
+                if not piece:                       # before the first record of a file
+                    continue
+                head, _, block = piece.partition(BETWEEN)
                 headers = {k.strip().lower(): v.strip() for k, _, v in (
                     line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
             if out:
                 yield pa.RecordBatch.from_pylist(out, schema)
-        if headers is not None and "warc-type" in headers:
+        if headers is not None:
             yield pa.RecordBatch.from_pylist([row(headers, block)], schema)
 
     return pieces.mapInArrow(parse, RECORD)
@@ -162,50 +170,46 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     all segments are there, their length is the declared one and the digest is right.
     """
     records = read_records(spark, path)
-    parts = records.groupBy("origin").agg(
-        F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"), F.max("total").alias("total"),
-        F.min("whole").alias("whole"), *[F.max(F.when(F.col("type") != "continuation", F.col(c))).alias(c)
-                                         for c in ("type", "uri", "page_id", "refers_to", "digest")])
+    names = ["type", "uri", "page_id", "refers_to", "digest"]
+    segment = F.struct("segment", "block")
+    alone = records.filter("not segmented").select(F.array(segment).alias("parts"), "total", "whole", *names)
+    # only the segments of large records need to find each other
+    grouped = records.filter("segmented").groupBy("origin").agg(
+        F.sort_array(F.collect_list(segment)).alias("parts"), F.max("total").alias("total"), F.min("whole").alias("whole"),
+        *[F.max(F.when(F.col("type") != "continuation", F.col(c))).alias(c) for c in names]).drop("origin")
+    parts = alone.union(grouped)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            payloads, digests, complete = [], [], []
+            out = []
             for row in batch.to_pylist():
                 block = b"".join(p["block"] for p in row["parts"])
-                good = bool(row["whole"]) and row["total"] in (None, len(block)) and [
+                complete = bool(row["whole"]) and row["total"] in (None, len(block)) and [
                     p["segment"] for p in row["parts"]] == list(range(1, len(row["parts"]) + 1))
                 declared = (row["digest"] or "").removeprefix("sha1:")
                 digest = base64.b32decode(declared).hex() if len(declared) == 32 else None
-                payload = None
-                if row["type"] != "revisit":
-                    head, _, payload = block.partition(BETWEEN)
+                head, _, payload = block.partition(BETWEEN)
+                if row["type"] == "revisit":
+                    length = re.search(rb"(?im)^content-length:\s*(\d+)", head)
+                    payload, size = None, int(length[1]) if length else None
+                else:
                     if re.search(rb"(?im)^transfer-encoding:\s*chunked", head):
                         try:
                             payload = unchunked(payload)
                         except ValueError:
-                            good = False
-                    found = hashlib.sha1(payload).hexdigest()
-                    good, digest = good and digest in (None, found), found
-                payloads.append(payload)
-                digests.append(digest)
-                complete.append(good)
-            names = ["origin", "page_id", "uri", "type", "refers_to"]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(batch.schema.get_field_index(n)) for n in names], pa.array(payloads, pa.binary()),
-                 pa.array(digests, pa.string()), pa.array(complete, pa.bool_())],
-                names=[*names, "payload", "payload_digest", "complete"])
-
-    pages = parts.filter("type in ('response', 'revisit')").mapInArrow(join, """origin string, page_id string, uri string,
-        type string, refers_to string, payload binary, payload_digest string, complete boolean""")
-    pages = stored(pages.withColumn("payload_bytes", F.octet_length("payload").cast("long")), "archived-pages")
-    target = pages.filter("type = 'response'").select(
-        F.col("origin").alias("refers_to"), F.col("page_id").alias("target"), F.col("payload_bytes").alias("size"))
-    revisits = pages.filter("type = 'revisit'").join(target, "refers_to", "left")
-    columns = ["page_id", "uri", F.col("type").alias("record_type"), "payload"]
-    return pages.filter("type = 'response'").select(
-        *columns, "payload_bytes", "payload_digest", F.lit(None).cast("string").alias("refers_to"), "complete").union(
-        revisits.select(*columns, F.col("size").alias("payload_bytes"), "payload_digest",
-                        F.col("target").alias("refers_to"), (F.col("complete") & F.col("size").isNotNull()).alias("complete")))
+                            complete = False
+                    size, found = len(payload), hashlib.sha1(payload).hexdigest()
+                    complete, digest = complete and digest in (None, found), found
+                out.append({"page_id": row["page_id"], "uri": row["uri"], "record_type": row["type"], "payload": payload,
+                            "payload_bytes": size, "payload_digest": digest, "refers_to": row["refers_to"],
+                            "complete": complete})
+            yield pa.RecordBatch.from_pylist(out, pa.schema([
+                ("page_id", pa.string()), ("uri", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()),
+                ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.string()),
+                ("complete", pa.bool_())]))
+
+    return parts.filter("type in ('response', 'revisit')").mapInArrow(join, """page_id string, uri string,
+        record_type string, payload binary, payload_bytes long, payload_digest string, refers_to string, complete boolean""")
 
 
 def archive_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
