@@ -119,6 +119,16 @@ def test_near_copies(docs, empty):
     assert near.mark_near_copies(empty).count() == 0
 
 
+def test_a_bucket_of_many_classes_loses_no_link(spark):
+    """Sixty unlike texts with a near copy each, all in one bucket."""
+    share_code(spark)
+    texts = [_prose(500 + i, 60, ENGLISH) for i in range(60)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(60 + i, t + " more") for i, t in enumerate(texts)]
+    signed = near.sign(spark.createDataFrame(rows, "node long, text string")).cache()
+    found = near.classes(signed.select("node", F.lit(1).alias("bucket")), signed.select("node", "text", "sketch"))
+    assert {tuple(r) for r in found.select("node", "class").collect()} == {(i, i % 60) for i in range(120)}
+
+
 def test_signatures_estimate_similarity():
     keys = arrays.mixed(np.arange(300, dtype=np.uint64))
     both = np.concatenate([keys[:200], keys[100:]])

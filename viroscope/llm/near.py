@@ -8,10 +8,10 @@ similarity of their weights, which for texts without repeated shingles is the Ja
 similarity of the sets.
 
 Texts that agree in a whole band of components meet in a bucket.  There each text is compared
-with two leaders instead of with every other one, so a bucket of any size
+with a few leaders instead of with every other one, so a bucket full of copies
 gives pairs in proportion to its members.  Pairs that are confirmed on the full texts
-join into classes; buckets that still hold several classes choose other leaders
-and are compared again.
+join into classes; buckets that still hold several classes choose further leaders
+and are compared again, until no two members of different classes are left unseen.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,7 @@ SIMILAR = 0.8               # Jaccard similarity of shingle sets, at least
 BANDS, ROWS = 24, 6         # a pair at 0.8 shares no band with a chance of 0.0007
 SIZE = BANDS * ROWS
 MAYBE = 0.62                # agreement of signatures below which texts are not compared (5 deviations)
-PASSES = 3                  # choices of leaders
+LEADERS = 2                 # of a bucket at first, then four times as many each time
 
 
 def signatures(keys: np.ndarray, weights: np.ndarray, of: np.ndarray, n: int, size: int = SIZE) -> np.ndarray:
@@ -147,32 +147,35 @@ def components(links: DataFrame) -> DataFrame:
 def classes(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of similar texts: (node, class) of those that have a similar one.
 
-    ``members`` has a row (node, bucket) for every band of every distinct text.
+    ``members`` has a row (node, bucket) for every band of every distinct text.  A leader
+    meets all members of its bucket, so it has no link left to find there and leaves.
+    A bucket is done when those that remain are of one class.
     """
     spark = members.sparkSession
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "bucket-members")
     links = spark.createDataFrame([], "a long, b long")
     labels = spark.createDataFrame([], "node long, class long")
-    for turn in range(PASSES):
-        rank = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        now = members.join(labels, "node", "left").select(
-            "bucket", "node", F.coalesce("class", "node").alias("class"), rank.alias("rank"))
-        leaders = (now.groupBy("bucket").agg(
-            F.min_by("node", "rank").alias("low"), F.max_by("node", "rank").alias("high"),
-            F.min_by("class", "rank").alias("low_class"), F.max_by("class", "rank").alias("high_class"),
-            F.min("class").alias("least"), F.max("class").alias("most")).filter("least < most"))
-        pairs = now.join(leaders, "bucket").select("node", F.explode(F.array(
-            F.struct(F.col("low").alias("leader"), (F.col("class") != F.col("low_class")).alias("apart")),
-            F.struct(F.col("high").alias("leader"), (F.col("class") != F.col("high_class")).alias("apart")))).alias("l"))
-        pairs = pairs.filter("l.apart").select(F.least("node", "l.leader").alias("a"),
-                                               F.greatest("node", "l.leader").alias("b")).distinct()
+    leads = LEADERS
+    while True:
+        now = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
+        sizes = now.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+        several = sizes.groupBy("bucket").agg(
+            F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
+        now = stored(now.join(several, "bucket").select("bucket", "node", "class", "largest"), "open-buckets")
+        if now.isEmpty():
+            return labels
+        # members of the largest class need no leader of their own: all others come to meet them
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        leaders = stored(now.filter("class != largest").withColumn("place", place).filter(F.col("place") <= leads).select(
+            "bucket", F.col("node").alias("leader"), F.col("class").alias("leader_class")), "leaders")
+        pairs = now.join(leaders, "bucket").filter("class != leader_class").select(
+            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         found = confirm(pairs, texts)
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        labels = components(links)
-    return labels
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = components(links)
+        members = now.select("bucket", "node").join(
+            leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
+        leads *= 4
 
 
 def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
