@@ -101,7 +101,10 @@ def similarity(a: bytes, b: bytes) -> float:
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Keep the pairs (a, b) whose texts are similar enough; ``texts`` has node, text and sketch."""
+    """Compare the texts of all pairs (a, b) whose sketches agree well enough: (a, b, similar).
+
+    ``texts`` has node, text and sketch.
+    """
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SIZE)
@@ -111,8 +114,8 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = batch.column(2).to_pylist()
-            keep = [similarity(*(text.encode() for text in texts)) >= SIMILAR for texts in both]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            found = [similarity(*(text.encode() for text in texts)) >= SIMILAR for texts in both]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.bool_())], ["a", "b", "similar"])
 
     sketches = texts.select("node", "sketch")
     likely = stored(pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
@@ -120,7 +123,7 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     # every text moves once to meet its pairs, and only those in pairs move again
     return stored(likely.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
                   .join(texts.select("node", "text"), "node").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
-                  .mapInArrow(similar, "a long, b long"), "similar-pairs")
+                  .mapInArrow(similar, "a long, b long, similar boolean"), "compared-pairs")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -152,8 +155,9 @@ def classes(members: DataFrame, texts: DataFrame) -> DataFrame:
     A bucket is done when those that remain are of one class.
     """
     spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
+    compared = spark.createDataFrame([], "a long, b long, similar boolean")
     labels = spark.createDataFrame([], "node long, class long")
+    degrees = spark.createDataFrame([], "node long, degree long")
     leads = LEADERS
     while True:
         now = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
@@ -163,16 +167,24 @@ def classes(members: DataFrame, texts: DataFrame) -> DataFrame:
         now = stored(now.join(several, "bucket").select("bucket", "node", "class", "largest"), "open-buckets")
         if now.isEmpty():
             return labels
-        # members of the largest class need no leader of their own: all others come to meet them
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        leaders = stored(now.filter("class != largest").withColumn("place", place).filter(F.col("place") <= leads).select(
-            "bucket", F.col("node").alias("leader"), F.col("class").alias("leader_class")), "leaders")
+        # texts with many links are likely to have more; members outside the largest class
+        # lead as well, as few of them can settle a bucket
+        most_linked = Window.partitionBy("bucket").orderBy(F.col("degree").desc_nulls_last(), "node")
+        outside = now.filter("class != largest")
+        leaders = stored(
+            now.join(degrees, "node", "left").withColumn("place", F.row_number().over(most_linked))
+            .filter(F.col("place") <= leads).select("bucket", F.col("node").alias("leader"), F.col("class").alias("leader_class"))
+            .union(outside.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("node")))
+                   .filter(F.col("place") <= leads).select("bucket", "node", "class")).distinct(), "leaders")
         pairs = now.join(leaders, "bucket").filter("class != leader_class").select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        found = confirm(pairs, texts)
-        if not found.isEmpty():
-            links = links.union(found)
+        new = confirm(pairs.join(compared, ["a", "b"], "left_anti"), texts)
+        compared = compared.union(new)
+        if not new.filter("similar").isEmpty():
+            links = compared.filter("similar").select("a", "b")
             labels = components(links)
+            degrees = stored(links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
+                F.count("*").alias("degree")), "link-counts")
         members = now.select("bucket", "node").join(
             leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
         leads *= 4
