@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from viroscope.operators import deletes as D
 from viroscope.operators import integrity as I
 from viroscope.plans import analyses as A
+from viroscope.plans import diversity as DV
 from viroscope.plans import lines as LN
 from viroscope.plans import load as LD
 from viroscope.plans import marts as M
+from viroscope.plans import repairs as FX
 from viroscope.plans import reports as RP
 from viroscope.plans import runs as R
 from viroscope.plans import validation as V
@@ -115,6 +117,53 @@ def votu_profile_mart(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.parquet(path)
 
 
+def cluster_member_lookup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write an index from cluster members to vOTUs, laid out by member, and return it."""
+    path = table_path(_out(spark, "members", out), "cluster_member_lookup")
+    write_clustered(M.cluster_member_lookup(read_warehouse(spark, folder)), path, ["member_contig"])
+    return spark.read.parquet(path)
+
+
+def sample_diversity(spark: SparkSession, folder: str) -> DataFrame:
+    return DV.sample_diversity(read_warehouse(spark, folder))
+
+
+def sample_pair_dissimilarity(spark: SparkSession, folder: str) -> DataFrame:
+    return DV.sample_pair_dissimilarity(read_warehouse(spark, folder))
+
+
+def votu_cohort_rank_test(spark: SparkSession, folder: str) -> DataFrame:
+    return DV.votu_cohort_rank_test(read_warehouse(spark, folder))
+
+
+# --------------------------------------------------------------------------- repairs
+
+
+def recompute_stale_tpm(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the fact table with tpm that fits the current rpkm to a new folder and return it."""
+    out = _out(spark, "tpm", out)
+    write_tables(spark, {"fact_votu_metrics": FX.recompute_stale_tpm(read_warehouse(spark, folder).facts)}, out)
+    return read_table(spark, out, "fact_votu_metrics")
+
+
+def restore_missing_votus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the taxonomy table with the vOTUs that only genes name; return the added rows."""
+    wh = read_warehouse(spark, folder)
+    added = FX.missing_votus(wh)
+    write_tables(spark, {"dim_viral_taxonomy": wh.taxonomy.unionByName(added)}, _out(spark, "restored", out))
+    return added
+
+
+def fill_undetected_metrics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load all runs, write the facts with explicit zeros for undetected vOTUs; return the added rows."""
+    raw, status = _raw_and_status(spark, folder)
+    merged = LD.merge_runs(raw, read_warehouse(spark, folder), status)
+    added = FX.undetected_metrics(raw, merged, status)
+    write_tables(spark, {"fact_votu_metrics": merged.facts.unionByName(added.drop("sample_name", "contig_id"))},
+                 _out(spark, "filled", out))
+    return added
+
+
 # --------------------------------------------------------------------------- integrity
 
 
@@ -260,10 +309,8 @@ def load_metrics(spark: SparkSession, folder: str, out: str | None = None) -> Da
     quality = LD.load_quality(raw, stored.quality, status)
     facts = LD.load_metrics(raw, stored, samples, taxonomy, quality, status)
     out = _out(spark, "facts", out)
-    write_tables(spark, [("fact_votu_metrics_named", facts)], out)
-    named = spark.read.parquet(table_path(out, "fact_votu_metrics_named"))
-    named.drop("sample_name", "contig_id").write.parquet(table_path(out, "fact_votu_metrics"))
-    return named
+    write_tables(spark, {"fact_votu_metrics": facts}, out)
+    return LD.with_names(read_table(spark, out, "fact_votu_metrics"), samples, taxonomy)
 
 
 def load_genes(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,6 @@ for taxonomy; mean depth, rpkm, read count and covered fraction for facts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,7 +155,7 @@ def metric_changes(raw: RawRuns, status: DataFrame) -> DataFrame:
 
 def load_metrics(raw: RawRuns, stored: Warehouse, samples: DataFrame, taxonomy: DataFrame, quality: DataFrame,
                  status: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-    """Merged fact rows with their sample name and contig, one per (sample, vOTU).
+    """Merged fact rows, one per (sample, vOTU).
 
     ``changes`` (per sample_name and contig_id, as :func:`metric_changes`
     returns) overrides the collapsed coverage lines.
@@ -169,8 +167,12 @@ def load_metrics(raw: RawRuns, stored: Warehouse, samples: DataFrame, taxonomy:
                .join(quality.select("contig_id", "quality_id"), "contig_id")
                .drop("sample_name", "contig_id"))
     merged = upsert(stored.facts, changes, ["sample_id", "votu_id"], METRIC_UPDATES, _cols("fact_votu_metrics"))
-    facts = _number_new(merged, "fact_votu_metrics", "metric_id",
-                        ["first_run_id", "first_source_path", "first_line_no"], stored.facts)
+    return _number_new(merged, "fact_votu_metrics", "metric_id",
+                       ["first_run_id", "first_source_path", "first_line_no"], stored.facts)
+
+
+def with_names(facts: DataFrame, samples: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Fact rows with their sample name and contig."""
     return (facts.join(samples.select("sample_id", "sample_name"), "sample_id", "left")
             .join(taxonomy.select("votu_id", "contig_id"), "votu_id", "left")
             .select("sample_name", "contig_id", *_cols("fact_votu_metrics")))
@@ -205,23 +207,14 @@ def load_genes_replacing(raw: RawRuns, stored: DataFrame, status: DataFrame) ->
 # --------------------------------------------------------------------------- whole load
 
 
-@dataclass(frozen=True)
-class LoadResult:
-    warehouse: Warehouse
-    facts_with_names: DataFrame
-    status: DataFrame
-
-
-def merge_runs(raw: RawRuns, stored: Warehouse, status: DataFrame, replace_genes: bool = False) -> LoadResult:
+def merge_runs(raw: RawRuns, stored: Warehouse, status: DataFrame, replace_genes: bool = False) -> Warehouse:
     """The merged warehouse after all accepted runs (lazy apart from id numbering)."""
     samples = load_samples(raw, stored.samples, status)
     quality = load_quality(raw, stored.quality, status)
     taxonomy = load_taxonomy(raw, stored.taxonomy, status)
     facts = load_metrics(raw, stored, samples, taxonomy, quality, status)
     genes = (load_genes_replacing if replace_genes else load_genes)(raw, stored.genes, status)
-    merged = Warehouse(samples=samples, quality=quality, taxonomy=taxonomy, genes=genes,
-                       facts=facts.drop("sample_name", "contig_id"))
-    return LoadResult(merged, facts, status)
+    return Warehouse(samples=samples, quality=quality, taxonomy=taxonomy, genes=genes, facts=facts)
 
 
 def run_report(raw: RawRuns, status: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ def _facts_with_cohort(wh: Warehouse, *cols: str) -> DataFrame:
 def cohort_votu_prevalence(wh: Warehouse) -> DataFrame:
     """Per vOTU and cohort: samples detecting it (rpkm > 0) out of the cohort's samples."""
     detected = (_facts_with_cohort(wh, "votu_id", "rpkm").filter(F.col("rpkm") > 0)
-                .join(wh.taxonomy.select("votu_id", "contig_id"), "votu_id")
-                .select("contig_id", "cohort_type", "sample_id").distinct()
-                .groupBy("contig_id", "cohort_type").agg(F.count(F.lit(1)).alias("n_detected")))
+                .select("votu_id", "cohort_type", "sample_id").distinct()
+                .groupBy("votu_id", "cohort_type").agg(F.count(F.lit(1)).alias("n_detected"))
+                .join(wh.taxonomy.select("votu_id", "contig_id"), "votu_id"))
     cohort_size = wh.samples.groupBy("cohort_type").agg(F.count_distinct("sample_id").alias("n_samples"))
     return detected.join(cohort_size, "cohort_type").select(
         "contig_id", "cohort_type", F.col("n_detected").cast("bigint"), F.col("n_samples").cast("bigint"),
@@ -162,9 +162,12 @@ def amr_gene_inventory(wh: Warehouse) -> DataFrame:
     amr = wh.genes.filter(F.col("amr_annotation").isNotNull()).groupBy("contig_id", "amr_annotation").agg(
         F.count(F.lit(1)).alias("n_genes"))
     tax = wh.taxonomy.select("contig_id", "votu_id", "predicted_taxonomy")
+    # few vOTUs carry such genes; only their facts are aggregated
+    carriers = tax.join(amr.select("contig_id"), "contig_id", "left_semi").select("votu_id")
+    carried = wh.facts.join(carriers, "votu_id", "left_semi")
     return (amr.join(tax, "contig_id")
             .join(wh.quality.select("contig_id", "checkv_quality"), "contig_id", "left")
-            .join(_cohort_max_rpkm(wh), "votu_id", "left")
+            .join(_cohort_max_rpkm(wh.with_table("fact_votu_metrics", carried)), "votu_id", "left")
             .select("contig_id", "amr_annotation", F.col("n_genes").cast("bigint"), "predicted_taxonomy",
                     "checkv_quality", F.col("max_rpkm_nd").cast(RPKM), F.col("max_rpkm_nt").cast(RPKM)))
 
@@ -197,21 +200,33 @@ def top_votus_by_rpkm(wh: Warehouse, k: int = 25) -> DataFrame:
     return per_contig.orderBy(F.col("total_rpkm").desc(), "contig_id").limit(k)
 
 
+def cluster_member_lookup(wh: Warehouse) -> DataFrame:
+    """Every assembled contig with the vOTUs whose clusters hold it."""
+    listed = F.filter(F.transform(F.split("cluster_members", ","), lambda name: F.btrim(name)), lambda name: name != "")
+    names = F.array_distinct(F.concat(F.coalesce(listed, F.array().cast("array<string>")), F.array("contig_id")))
+    members = wh.taxonomy.select("votu_id", "contig_id", F.explode(names).alias("member_contig"))
+    counts = members.groupBy("member_contig").agg(F.count("*").alias("n_votus"))
+    return members.join(counts, "member_contig").select(
+        "member_contig", "votu_id", "contig_id", (F.col("member_contig") == F.col("contig_id")).alias("is_representative"),
+        "n_votus")
+
+
 def votu_profile_mart(wh: Warehouse) -> DataFrame:
     """One wide row per vOTU: quality, lineage, gene and hallmark counts,
     detection, cohort maxima and differential-abundance class."""
     base = wh.taxonomy.select("contig_id", "votu_id", "predicted_taxonomy").join(
         wh.quality.select("contig_id", "checkv_quality", "completeness", "virus_length_bp"), "contig_id")
     genes = gene_counts_by_contig(wh.genes).select("contig_id", "total_genes", "hallmark_genes")
-    facts = _facts_with_cohort(wh, "votu_id", "rpkm").groupBy("votu_id").agg(
+    facts = (wh.facts.select("sample_id", "votu_id", "rpkm")
+             .join(wh.samples.select("sample_id", "cohort_type"), "sample_id", "left").groupBy("votu_id").agg(
         F.max(F.when(F.col("cohort_type") == CASE_COHORT, F.col("rpkm"))).alias("_nd"),
-        F.max(F.when(F.col("cohort_type") == CONTROL_COHORT, F.col("rpkm"))).alias("_nt"))
-    detected_any = wh.facts.groupBy("votu_id").agg(F.count_if(F.col("rpkm") > 0).alias("_n_all"))
+        F.max(F.when(F.col("cohort_type") == CONTROL_COHORT, F.col("rpkm"))).alias("_nt"),
+        F.count_if(F.col("rpkm") > 0).alias("_n_all")))
     classes = differential_abundance(wh, ordered=False).select("contig_id", "enrichment_pattern")
     zero = F.lit(0).cast("bigint")
     rpkm_zero = F.lit(0).cast(RPKM)
     return (base.join(genes, "contig_id", "left").join(facts, "votu_id", "left")
-            .join(detected_any, "votu_id", "left").join(classes, "contig_id", "left")
+            .join(classes, "contig_id", "left")
             .select("contig_id", "checkv_quality", "completeness", "virus_length_bp", "predicted_taxonomy",
                     F.coalesce(F.col("total_genes"), zero).alias("total_genes"),
                     F.coalesce(F.col("hallmark_genes"), zero).alias("hallmark_genes"),

@@ -40,6 +40,8 @@ NA_TOKENS = (
 # Column defaults declared for columns that no input cell feeds.
 DEFAULT_PLATFORM = "Illumina HiSeq"
 DEFAULT_STUDY = "ERP113632"
+TAXONOMY_DEFAULTS = {"virus_score": 0, "genetic_code": 11, "n_hallmarks": 0, "predicted_taxonomy": "Unclassified",
+                     "genome_type": "dsDNA", "host_type": "Prokaryote"}
 
 TABLES = (
     "dim_samples",
