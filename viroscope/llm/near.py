@@ -32,6 +32,7 @@ SIMILAR = 0.8               # Jaccard similarity of shingle sets, at least
 BANDS, ROWS = 24, 6         # a pair at 0.8 shares no band with a chance of 0.0007
 SIZE = BANDS * ROWS
 MAYBE = 0.62                # agreement of signatures below which texts are not compared (5 deviations)
+KEPT = 64 << 20             # bytes of shingle sets that a task remembers
 LEADERS = 2                 # of a bucket at first, then four times as many each time
 
 
@@ -92,12 +93,30 @@ def sign(docs: DataFrame, text: str = "text") -> DataFrame:
                                               T.StructField("sketch", T.BinaryType())]))
 
 
-def similarity(a: bytes, b: bytes) -> float:
-    """Jaccard similarity of the shingle sets of two texts."""
-    left, right = (np.unique(shingles(find_words(np.frombuffer(x, np.uint8), np.array([0, len(x)])), SHINGLE)[0])
-                   for x in (a, b))
-    both = len(np.intersect1d(left, right, assume_unique=True))
-    return both / max(1, len(left) + len(right) - both)
+class Comparison:
+    """Jaccard similarity of texts' shingle sets; sets are kept, as a group's texts come in many pairs."""
+
+    def __init__(self, room: int = KEPT):
+        self.sets: dict[str, np.ndarray] = {}
+        self.room = self.left = room
+
+    def _set(self, text: str) -> np.ndarray:
+        if text not in self.sets:
+            data = np.frombuffer(text.encode(), np.uint8)
+            found = np.unique(shingles(find_words(data, np.array([0, len(data)])), SHINGLE)[0])
+            self.left -= found.nbytes + len(data)
+            if self.left < 0:
+                self.sets.clear()
+                self.left = self.room - found.nbytes - len(data)
+            self.sets[text] = found
+        return self.sets[text]
+
+    def __call__(self, a: str, b: str) -> float:
+        left, right = self._set(a), self._set(b)
+        if min(len(left), len(right)) < SIMILAR * max(len(left), len(right)):
+            return 0.0          # sets of such different sizes cannot be similar
+        both = len(np.intersect1d(left, right, assume_unique=True))
+        return both / max(1, len(left) + len(right) - both)
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -112,9 +131,9 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array((left == right).mean(axis=1) >= MAYBE))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        similarity = Comparison()
         for batch in batches:
-            both = batch.column(2).to_pylist()
-            found = [similarity(*(text.encode() for text in texts)) >= SIMILAR for texts in both]
+            found = [similarity(*texts) >= SIMILAR for texts in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.bool_())], ["a", "b", "similar"])
 
     sketches = texts.select("node", "sketch")
