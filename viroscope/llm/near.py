@@ -12,6 +12,8 @@ with a few leaders instead of with every other one, so a bucket full of copies
 gives pairs in proportion to its members.  Pairs that are confirmed on the full texts
 join into classes; buckets that still hold several classes choose further leaders
 and are compared again, until no two members of different classes are left unseen.
+Texts that are alike but not similar enough would all meet this way, so from the second
+time on only those are compared whose overlaps with a common third text allow a link.
 """
 
 from __future__ import annotations
@@ -100,7 +102,7 @@ class Comparison:
         self.sets: dict[str, np.ndarray] = {}
         self.room = self.left = room
 
-    def _set(self, text: str) -> np.ndarray:
+    def shingles(self, text: str) -> np.ndarray:
         if text not in self.sets:
             data = np.frombuffer(text.encode(), np.uint8)
             found = np.unique(shingles(find_words(data, np.array([0, len(data)])), SHINGLE)[0])
@@ -112,7 +114,7 @@ class Comparison:
         return self.sets[text]
 
     def __call__(self, a: str, b: str) -> float:
-        left, right = self._set(a), self._set(b)
+        left, right = self.shingles(a), self.shingles(b)
         if min(len(left), len(right)) < SIMILAR * max(len(left), len(right)):
             return 0.0          # sets of such different sizes cannot be similar
         both = len(np.intersect1d(left, right, assume_unique=True))
@@ -145,6 +147,36 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                   .mapInArrow(similar, "a long, b long, similar boolean"), "compared-pairs")
 
 
+def overlaps(now: DataFrame, texts: DataFrame) -> DataFrame:
+    """What each node has in common with its anchor: (node, anchor, total, inside, shared).
+
+    ``total`` counts a text's shingles, ``inside`` those that its anchor has too and ``shared``
+    those that the anchor lacks but another text with this anchor has.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = Comparison()
+        for batch in batches:
+            total, outside = [], []
+            for text, anchor in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                own = sets.shingles(text)
+                total.append(len(own))
+                outside.append(np.setdiff1d(own, sets.shingles(anchor), assume_unique=True).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(total, pa.int64()), pa.array(outside, pa.list_(pa.int64()))],
+                ["node", "anchor", "total", "outside"])
+
+    found = stored(now.select("node", "anchor").distinct().join(texts.select("node", "text"), "node")
+                   .join(texts.select(F.col("node").alias("anchor"), F.col("text").alias("anchor_text")), "anchor")
+                   .select("node", "anchor", "text", "anchor_text")
+                   .mapInArrow(compare, "node long, anchor long, total long, outside array<long>"), "overlaps")
+    alone = (found.select("node", "anchor", F.explode("outside").alias("shingle"))
+             .groupBy("anchor", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).filter("n = 1")
+             .groupBy("node", "anchor").agg(F.count("*").alias("alone")))
+    return found.join(alone, ["node", "anchor"], "left").select(
+        "node", "anchor", "total", (F.col("total") - F.size("outside")).alias("inside"),
+        (F.size("outside") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every linked node: (node, class).
 
@@ -170,7 +202,8 @@ def classes(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of similar texts: (node, class) of those that have a similar one.
 
     ``members`` has a row (node, bucket) for every band of every distinct text.  A leader
-    meets all members of its bucket, so it has no link left to find there and leaves.
+    meets all members of its bucket that it could be similar to, so it has no link left to
+    find there and leaves.
     A bucket is done when those that remain are of one class.
     """
     spark = members.sparkSession
@@ -186,16 +219,29 @@ def classes(members: DataFrame, texts: DataFrame) -> DataFrame:
         now = stored(now.join(several, "bucket").select("bucket", "node", "class", "largest"), "open-buckets")
         if now.isEmpty():
             return labels
+        if leads == LEADERS:
+            now = now.withColumns(dict.fromkeys(["total", "inside", "shared"], F.lit(0)))
+        else:
+            # the most linked text of a bucket's largest class is the anchor of all its members
+            heads = labels.join(degrees, "node").groupBy(F.col("class").alias("largest")).agg(
+                F.max_by("node", F.struct("degree", "node")).alias("head"))
+            anchored = stored(now.join(heads, "largest", "left").withColumn("anchor", F.coalesce("head", "largest"))
+                              .drop("head"), "anchored")
+            now = stored(anchored.join(overlaps(anchored, texts), ["node", "anchor"]).drop("anchor"), "bounded")
         # texts with many links are likely to have more; members outside the largest class
         # lead as well, as few of them can settle a bucket
         most_linked = Window.partitionBy("bucket").orderBy(F.col("degree").desc_nulls_last(), "node")
         outside = now.filter("class != largest")
+        own = [F.col(c).alias(f"leader_{c}") for c in ("class", "total", "inside", "shared")]
         leaders = stored(
             now.join(degrees, "node", "left").withColumn("place", F.row_number().over(most_linked))
-            .filter(F.col("place") <= leads).select("bucket", F.col("node").alias("leader"), F.col("class").alias("leader_class"))
+            .filter(F.col("place") <= leads).select("bucket", F.col("node").alias("leader"), *own)
             .union(outside.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("node")))
-                   .filter(F.col("place") <= leads).select("bucket", "node", "class")).distinct(), "leaders")
-        pairs = now.join(leaders, "bucket").filter("class != leader_class").select(
+                   .filter(F.col("place") <= leads).select("bucket", "node", *own)).distinct(), "leaders")
+        # common shingles, at most, must reach the share of both totals that SIMILAR asks for
+        common = F.least("inside", "leader_inside") + F.least("shared", "leader_shared")
+        could_link = common * (1 + SIMILAR) + 1e-6 >= (F.col("total") + F.col("leader_total")) * SIMILAR
+        pairs = now.join(leaders, "bucket").filter("class != leader_class").filter(could_link).select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         new = confirm(pairs.join(compared, ["a", "b"], "left_anti"), texts)
         compared = compared.union(new)
