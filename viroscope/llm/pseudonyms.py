@@ -24,12 +24,14 @@ from viroscope.llm.storage import read
 KINDS = ("email", "ip", "date", "card", "account", "phone")
 ROUNDS = 8
 
+_PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+PHONE = re.compile(_PHONE, re.ASCII)
 PERSONAL = re.compile(r"""
     (?<![\w.%+-])(?P<email>[\w.%+-]{1,64})@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+
   | (?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)
   | (?<![\d.-])(?P<date>\d{4}-\d\d-\d\d | \d\d?[./]\d\d?[./]\d{4})(?![\d-])
   | (?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d)
-  | (?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4})(?!\d)
+  | (?P<phone>""" + _PHONE.replace("[ .-]", "[\\ .-]") + r""")
 """, re.VERBOSE | re.ASCII)
 
 
@@ -65,6 +67,34 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _ends(text: str, least: int = 13) -> list[tuple[int, int]]:
+    """Where groups of digits end, and how many digits the text has by then, if ``least`` or more."""
+    found, n = [], 0
+    for group in re.finditer(r"\d+", text):
+        n += len(group[0])
+        if n >= least:
+            found.append((group.end(), n))
+    return found
+
+
+def _is_card(digits: str) -> bool:
+    return check_digit(digits[:-1]) == digits[-1]
+
+
+def _number_end(match: re.Match) -> int | None:
+    """Where a long number ends: before an address or date, and with the first groups that make a card."""
+    text, start = match.string, match.start()
+    ends = _ends(match[0])
+    for group in re.finditer(r"(?<=[ -])\d+", match[0]):
+        other = PERSONAL.match(text, start + group.start())
+        if other and other.lastgroup in ("ip", "date"):
+            ends = [(end, n) for end, n in ends if end < group.start()]
+            break
+    digits = re.sub(r"\D", "", match[0])
+    cards = [end for end, n in ends if _is_card(digits[:n])]
+    return start + (cards[0] if cards else ends[-1][0]) if ends else None
+
+
 def _fill(pattern: str, digits: str) -> str:
     """Put new digits where a string had digits; the first ones stay if there are fewer new ones."""
     places = [i for i, c in enumerate(pattern) if c.isdigit()][-len(digits):]
@@ -118,14 +148,18 @@ def pseudonym(kind: str, text: str, permute: Permutation, back: bool = False) ->
             if _day(written)[0].toordinal() == _FIRST_DAY + new:
                 return kind, written
     if kind == "card":
+        # a pseudonym whose first groups would make a card by themselves is permuted again
+        shorter = [n for _, n in _ends(text) if n < len(digits)]
         body = digits[:-1]
-        if check_digit(body) == digits[-1]:
-            new = f"{permute.apply(int(body), 10 ** len(body), kind, back):0{len(body)}}"
-            return kind, _fill(text, new + check_digit(new))
-        # long numbers that are no cards; those that would turn into one are permuted again
+        if _is_card(digits):
+            while True:
+                body = f"{permute.apply(int(body), 10 ** len(body), kind, back):0{len(body)}}"
+                if not any(_is_card(body[:n]) for n in shorter):
+                    return kind, _fill(text, body + check_digit(body))
+        # long numbers that are no cards stay so
         while True:
             digits = f"{permute.apply(int(digits), 10 ** len(digits), 'account', back):0{len(digits)}}"
-            if check_digit(digits[:-1]) != digits[-1]:
+            if not any(_is_card(digits[:n]) for n in [*shorter, len(digits)]):
                 return "account", _fill(text, digits)
     if kind == "phone":
         local = digits[-10:]
@@ -146,17 +180,25 @@ def pseudonym(kind: str, text: str, permute: Permutation, back: bool = False) ->
 def replace(text: str, permute: Permutation, back: bool = False) -> tuple[str, dict[str, int]]:
     """Replace all personal data of a text; also returns how many of each kind."""
     found: dict[str, int] = {}
-
-    def new(match: re.Match) -> str:
-        kind = match.lastgroup
-        result = pseudonym(kind, match[kind], permute, back)
-        if result is None:
-            return match[0]
-        found[result[0]] = found.get(result[0], 0) + 1
-        start = match.start(kind) - match.start()
-        return match[0][:start] + result[1] + match[0][start + len(match[kind]):]
-
-    return PERSONAL.sub(new, text), found
+    out, done, at = [], 0, 0
+    while match := PERSONAL.search(text, at):
+        kind, at = match.lastgroup, match.end()
+        start, end = match.span(kind)
+        if kind == "card":
+            end = _number_end(match)
+            if end is None:         # too short without the address or date that follows
+                match = PHONE.match(text, start)
+                if not match:
+                    at = start + re.match(r"\d+", text[start:]).end()
+                    continue
+                kind, end = "phone", match.end()
+            at = end
+        result = pseudonym(kind, text[start:end], permute, back)
+        if result:
+            found[result[0]] = found.get(result[0], 0) + 1
+            out += [text[done:start], result[1]]
+            done = end
+    return "".join([*out, text[done:]]), found
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
