@@ -23,3 +23,24 @@ def test_a_card_has_one_pseudonym_whatever_follows(after):
 def test_numbers_leave_a_following_address_whole(number):
     new, found = replace(number + " 197.51.17.173", PERMUTE)
     assert found["ip"] == 1 and sum(found.values()) == 2 and number not in new
+
+
+@pytest.mark.parametrize("number", ["+44 20 7946 0958", "+33 1 23 45 67 89", "+49 30 901820", "+34 912 345 678",
+                                    "+1 (415) 555-2671", "+353 1 234 5678"])
+@pytest.mark.parametrize("after", [".", " 12/27", " 97.51.17.173"])
+def test_phone_numbers_of_any_country(number, after):
+    new, found = replace(f"call {number}{after}", PERMUTE)
+    assert found["phone"] == 1 and number not in new and new.startswith("call " + number.split()[0])
+    assert "51.17.173" not in new
+    assert replace(new, PERMUTE, back=True)[0] == f"call {number}{after}"
+
+
+def test_groupings_of_a_phone_number_have_one_pseudonym():
+    new = [replace(text, PERMUTE)[0] for text in ("+442079460958", "+44 20 7946 0958", "+44 207 946 0958")]
+    assert len({"".join(filter(str.isdigit, text)) for text in new}) == 1
+
+
+def test_identity_numbers():
+    new, found = replace("number 123-45-6789.", PERMUTE)
+    assert found == {"account": 1} and "123-45-6789" not in new and new[10] == "-" and new[13] == "-"
+    assert replace(new, PERMUTE, back=True)[0] == "number 123-45-6789."

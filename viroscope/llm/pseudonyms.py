@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers, phone numbers, network addresses, dates and e-mail names are replaced by
+Card, phone and identity numbers, network addresses, dates and e-mail names are replaced by
 others of the same format.  A keyed Feistel network permutes all values of a format, so
 a value has the same pseudonym in every document, no two values share one, and the key
 turns pseudonyms back into values.  Numbers are checked first: a card number gets a
@@ -24,17 +24,24 @@ from viroscope.llm.storage import read
 KINDS = ("email", "ip", "date", "card", "account", "phone")
 ROUNDS = 8
 
-_PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+_PHONE = r"(?<![\w+])(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 PHONE = re.compile(_PHONE, re.ASCII)
 PERSONAL = re.compile(r"""
     (?<![\w.%+-])(?P<email>[\w.%+-]{1,64})@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+
   | (?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)
   | (?<![\d.-])(?P<date>\d{4}-\d\d-\d\d | \d\d?[./]\d\d?[./]\d{4})(?![\d-])
+  | (?<![\w+-])(?P<identity>\d{3}-\d\d-\d{4})(?!-?\w)
+  | (?<![\w+])(?P<abroad>\+[1-9](?:[ ./()-]{0,3}\d){7,14})(?!\d)
   | (?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d)
   | (?P<phone>""" + _PHONE.replace("[ .-]", "[\\ .-]") + r""")
 """, re.VERBOSE | re.ASCII)
 
 
+# country codes have three digits but for these, and some countries' numbers have one length
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+LENGTHS = {"1": 10, "7": 10, "33": 9, "34": 9, "44": 10}
+
+
 class Permutation:
     """Keyed permutations of the numbers below any limit."""
 
@@ -95,6 +102,17 @@ def _number_end(match: re.Match) -> int | None:
     return start + (cards[0] if cards else ends[-1][0]) if ends else None
 
 
+def _abroad_end(match: re.Match) -> int | None:
+    """Where a number with a country code ends; None if it has fewer than 7 or more than 12 digits after the code."""
+    code = COUNTRY.match(re.sub(r"\D", "", match[0]))[0]
+    ends = [(end, n - len(code)) for end, n in _ends(match[0], len(code) + 7) if n <= len(code) + 12]
+    whole = [end for end, n in ends if n == LENGTHS.get(code)]
+    # digits before a point or slash belong to an address or date that follows
+    apart = [end for end, _ in ends if not re.match(r"[./:]\d", match.string[match.start() + end:])]
+    found = whole or apart[-1:] or [end for end, _ in ends[-1:]]
+    return match.start() + found[0] if found else None
+
+
 def _fill(pattern: str, digits: str) -> str:
     """Put new digits where a string had digits; the first ones stay if there are fewer new ones."""
     places = [i for i, c in enumerate(pattern) if c.isdigit()][-len(digits):]
@@ -161,9 +179,12 @@ def pseudonym(kind: str, text: str, permute: Permutation, back: bool = False) ->
             digits = f"{permute.apply(int(digits), 10 ** len(digits), 'account', back):0{len(digits)}}"
             if not any(_is_card(digits[:n]) for n in [*shorter, len(digits)]):
                 return "account", _fill(text, digits)
+    if kind == "identity":
+        return "account", _fill(text, f"{permute.apply(int(digits), 10 ** 9, kind, back):09}")
     if kind == "phone":
-        local = digits[-10:]
-        return kind, _fill(text, f"{permute.apply(int(local), 10 ** 10, kind, back):010}")
+        # the country code stays
+        local = digits[len(COUNTRY.match(digits)[0]):] if text[0] == "+" else digits[-10:]
+        return kind, _fill(text, f"{permute.apply(int(local), 10 ** len(local), kind, back):0{len(local)}}")
     # names in addresses: letters stay letters and digits stay digits
     sizes = [(ord("0"), 10) if c.isdigit() else (ord("a"), 26) if "a" <= c <= "z" else (ord("A"), 26)
              if "A" <= c <= "Z" else (ord(c), 1) for c in text]
@@ -193,6 +214,12 @@ def replace(text: str, permute: Permutation, back: bool = False) -> tuple[str, d
                     continue
                 kind, end = "phone", match.end()
             at = end
+        if kind == "abroad":
+            kind, end = "phone", _abroad_end(match)
+            if end is None:
+                at = start + 1
+                continue
+            at = end
         result = pseudonym(kind, text[start:end], permute, back)
         if result:
             found[result[0]] = found.get(result[0], 0) + 1
