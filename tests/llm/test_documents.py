@@ -180,6 +180,31 @@ def test_language_model(docs, empty):
     assert lm.score(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_which_word_follows(spark):
+    """Four words with one ending: only the word before tells which of them comes next."""
+    share_code(spark)
+    follower = {"bata": "gota", "fita": "data", "gota": "bata", "data": "fita"}
+    rng = np.random.default_rng(3)
+    texts = []
+    for _ in range(300):
+        words = [str(rng.choice(list(follower)))]
+        while len(words) < 30:
+            words.append(follower[words[-1]])
+        texts.append(" ".join(words))
+    rows = [(i, t) for i, t in enumerate(texts)] + [(1000, "bata gota bata gota"), (1001, "bata data gota fita")]
+    found = {r.doc_id: r for r in lm.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 300).collect()}
+    assert abs(found[1000].base_score - found[1001].base_score) < 0.2
+    assert found[1000].score > found[1001].score + 1
+
+
+def test_chances_of_all_leaves_add_up_to_one():
+    rng = np.random.default_rng(4)
+    model = lm.Model(rng.random(128) + 0.1, rng.normal(size=1 << 14).astype(np.float32) / 4)
+    before = rng.integers(0, 2**63, 3).astype(np.uint64)
+    total = sum(np.exp(model.log_chance(np.append(before, np.uint64(leaf)), np.arange(4))[3]) for leaf in range(128))
+    assert math.isclose(total, 1, rel_tol=1e-4)
+
+
 def test_bpe_equals_the_tokenizers_library(docs, empty):
     from tokenizers import Tokenizer
 
