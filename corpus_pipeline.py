@@ -15,9 +15,12 @@ from viroscope.llm.storage import read, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text to tell a language by."""
+    """Drop documents without any text to tell a language by.
+
+    A text with letters stays even if no document has a label to learn languages from.
+    """
     found = langid.identify(docs, F.col("lang").isNotNull())
-    return found.filter(F.col("lang_pred") != langid.UNKNOWN).select(*docs.columns)
+    return found.filter((F.col("lang_pred") != langid.UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
