@@ -1,11 +1,10 @@
 """Near-duplicate texts by ProbMinHash.
 
-Texts are compared as weighted sets of five-word shingles.  Each shingle sends arrivals
-of a Poisson process, whose rate is its weight, to random components of the text's
+Texts are compared as sets of five-word shingles.  Each shingle sends arrivals
+of a Poisson process, whose rate is its weight (here 1), to random components of the text's
 signature; a component keeps the shingle that arrives first, and a text is done when
 no later arrival can win.  Two texts agree in a component with the probability Jaccard
-similarity of their weights, which for texts without repeated shingles is the Jaccard
-similarity of the sets.
+similarity of the sets, however often a text repeats a shingle.
 
 Texts that agree in a whole band of components meet in a bucket.  There each text is compared
 with a few leaders instead of with every other one, so a bucket full of copies
@@ -75,9 +74,8 @@ def sign(docs: DataFrame, text: str = "text") -> DataFrame:
                 new = np.ones(len(keys), bool)
                 new[1:] = (keys[1:] != keys[:-1]) | (of[1:] != of[:-1])
                 at = np.flatnonzero(new)
-                # a passage repeated within a text should not outweigh the rest of it
-                weights = 1 + np.log(np.diff(np.append(at, len(keys))))
-                found = signatures(keys[at], weights, of[at].astype(np.int64), n)
+                # each distinct shingle weighs 1, so texts agree as often as the sets compared later overlap
+                found = signatures(keys[at], np.ones(len(at)), of[at].astype(np.int64), n)
                 bands = np.zeros((n, BANDS), np.uint64)
                 for k in range(ROWS):
                     bands = mixed(bands + found[:, k::ROWS] + np.uint64(k))
