@@ -59,16 +59,17 @@ def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def learn(labelled: DataFrame, text: str, lang: str, per_language: int = PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Learn trigram log-probabilities, languages x BINS.
 
-    At most about ``per_language`` texts of each language are used, chosen by a hash of
+    At most about ``per_language`` distinct texts of each language are used, chosen by a hash of
     the text, so the work and the model are bounded by the number of languages.
     """
     labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    share = {row["lang"]: min(1.0, per_language / row["count"]) for row in labelled.groupBy("lang").count().collect()}
+    share = {row["lang"]: min(1.0, per_language / row["n"]) for row in labelled.groupBy("lang").agg(
+        F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     names = sorted(share)
     if not names:
         return [], np.zeros((0, BINS))
     limit = F.element_at(F.create_map(*[F.lit(x) for item in share.items() for x in item]), F.col("lang"))
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit * 1_000_000)
+    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit * 1_000_000).distinct()
 
     def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
