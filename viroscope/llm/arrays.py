@@ -110,12 +110,13 @@ def fingerprints(words: Words, lower: bool = False) -> np.ndarray:
                  + (words.ends - words.starts).astype(np.uint64))
 
 
-def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(words: Words, size: int, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all runs of ``size`` words of one text, and the text of each.
 
     A text with fewer words has one run, all of it; a text without words has none.
+    ``lower`` folds A to Z.
     """
-    hashes = fingerprints(words)
+    hashes = fingerprints(words, lower)
     n = len(hashes)
     counts = words.counts
     first = np.concatenate([[0], np.cumsum(counts)[:-1]])
