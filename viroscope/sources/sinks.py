@@ -101,3 +101,19 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], range_partition:
     """
     out = df.repartitionByRange(*keys) if range_partition else df
     out.sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The highest numbered result below ``path``, ignoring those still being written."""
+    done = [name for name in folder_names(spark, path) if name.isdigit()]
+    return done[-1] if done else None
+
+
+def next_version(name: str | None) -> str:
+    return f"{0 if name is None else int(name) + 1:09d}"
