@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from viroscope.operators import deletes as D
 from viroscope.operators import integrity as I
 from viroscope.plans import analyses as A
+from viroscope.plans import annotations as AN
 from viroscope.plans import diversity as DV
+from viroscope.plans import genes as GN
 from viroscope.plans import lines as LN
 from viroscope.plans import load as LD
 from viroscope.plans import marts as M
@@ -108,6 +110,27 @@ provirus_cohort_share = _mart("provirus_cohort_share")
 top_votus_by_rpkm = _mart("top_votus_by_rpkm")
 cohort_rpkm_quantiles = _mart("cohort_rpkm_quantiles")
 approx_distinct_votus_per_cohort = _mart("approx_distinct_votus_per_cohort")
+lineage_rollup = _mart("lineage_rollup")
+
+
+def overlapping_genes(spark: SparkSession, folder: str) -> DataFrame:
+    return GN.overlapping_genes(read_warehouse(spark, folder))
+
+
+def hallmark_gene_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return GN.hallmark_gene_runs(read_warehouse(spark, folder))
+
+
+def rarefied_richness(spark: SparkSession, folder: str, depth: int | None = None) -> DataFrame:
+    return DV.rarefied_richness(read_warehouse(spark, folder), depth)
+
+
+def annotation_json_profile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Profile the classification documents; the invalid ones are set aside in a folder of their own."""
+    parsed = AN.documents(read_warehouse(spark, folder))
+    write_tables(spark, {"invalid_annotations": AN.invalid_documents(parsed)}, _out(spark, "invalid-annotations", out))
+    return AN.annotation_json_profile(parsed)
+
 
 
 def votu_profile_mart(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viroscope.functions.counting import chance_drawn
 from viroscope.operators.merge import dense_ids
 from viroscope.schemas import CASE_COHORT, CONTROL_COHORT
 from viroscope.sources.tables import Warehouse
@@ -34,6 +35,26 @@ def sample_diversity(wh: Warehouse) -> DataFrame:
         F.when(F.col("_richness") > 1, F.col("shannon") / F.ln("_richness")).alias("evenness"))
 
 
+def rarefied_richness(wh: Warehouse, depth: int | None = None) -> DataFrame:
+    """Number of vOTUs to expect in each sample if only ``depth`` of its reads had been taken.
+
+    By default that is the smallest number of reads of any sample that has some.
+    """
+    reads = wh.facts.groupBy("sample_id", "votu_id").agg(F.sum(F.greatest("raw_read_count", F.lit(0))).alias("n")).filter("n > 0")
+    totals = reads.groupBy("sample_id").agg(F.sum("n").alias("total_reads"), F.count("*").alias("richness"))
+    known = wh.samples.select("sample_id", "sample_name", "cohort_type")
+    limit = known.join(totals, "sample_id").agg(F.min("total_reads").alias("depth")) if depth is None else (
+        wh.facts.sparkSession.range(1).select(F.lit(depth).cast("long").alias("depth")))
+    samples = known.join(totals, "sample_id", "left").crossJoin(limit)          # one row
+    expected = reads.join(samples.select("sample_id", "total_reads", "depth"), "sample_id").groupBy("sample_id").agg(
+        F.sum(chance_drawn(F.col("n"), F.col("total_reads"), F.col("depth"))).alias("expected"))
+    total = F.coalesce("total_reads", F.lit(0))
+    return samples.join(expected, "sample_id", "left").select(
+        "sample_id", "sample_name", "cohort_type", total.cast("bigint").alias("total_reads"),
+        F.coalesce("richness", F.lit(0)).cast("bigint").alias("richness"), "depth",
+        F.when(total >= F.col("depth"), F.coalesce("expected", F.lit(0.0))).alias("expected_richness"))
+
+
 def sample_pair_dissimilarity(wh: Warehouse) -> DataFrame:
     """Bray-Curtis dissimilarity of all pairs of samples that share a vOTU.
 

@@ -262,3 +262,29 @@ def approx_distinct_votus_per_cohort(wh: Warehouse, rsd: float = 0.005) -> DataF
         F.approx_count_distinct(F.when(detected, F.col("votu_id")), rsd).cast("double")
         .alias("distinct_votus_estimate"),
     ).select("cohort_type", F.col("n_rows").cast("bigint"), "distinct_votus_estimate")
+
+
+def lineage_rollup(wh: Warehouse) -> DataFrame:
+    """Abundance per cohort at every node of the lineage tree.
+
+    Facts are summed per vOTU and then per whole lineage; only those few rows are repeated for the nodes above them.
+    """
+    cohorts = wh.samples.select("sample_id", "cohort_type")
+    rpkm = F.coalesce("rpkm", F.lit(0).cast("decimal(12,4)"))
+    votus = wh.facts.join(cohorts, "sample_id").groupBy("votu_id", "cohort_type").agg(
+        F.sum(rpkm).alias("total"), F.max(F.when(rpkm > 0, 1).otherwise(0)).alias("detected"))
+    lineage = F.coalesce("predicted_taxonomy", F.lit("Unclassified"))
+    whole = votus.join(wh.taxonomy.select("votu_id", lineage.alias("whole")), "votu_id").groupBy("whole", "cohort_type").agg(
+        F.sum("total").alias("total"), F.sum("detected").alias("n_votus"))
+    names = F.split("whole", ";", -1)
+    nodes = whole.select("whole", "cohort_type", "total", "n_votus", F.explode(F.transform(
+        F.sequence(F.lit(1), F.size(names)), lambda n: F.struct(
+            n.alias("level"), F.array_join(F.slice(names, 1, n), ";").alias("lineage")))).alias("node"))
+    own = F.when(F.col("node.lineage") == F.col("whole"), F.col("total")).otherwise(0)
+    sums = nodes.groupBy("node.lineage", "node.level", "cohort_type").agg(
+        F.sum("n_votus").alias("n_votus"), F.sum("total").alias("total"), F.sum(own).alias("own"))
+    cohort = whole.groupBy("cohort_type").agg(F.sum("total").alias("cohort_total"))
+    return sums.join(cohort, "cohort_type").select(
+        "lineage", "level", "cohort_type", "n_votus", F.col("total").cast("decimal(22,4)").alias("total_rpkm"),
+        F.col("own").cast("decimal(22,4)").alias("direct_rpkm"),
+        F.try_divide(F.col("total").cast("double"), F.col("cohort_total").cast("double")).alias("share"))
