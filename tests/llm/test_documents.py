@@ -119,14 +119,33 @@ def test_near_copies(docs, empty):
     assert near.mark_near_copies(empty).count() == 0
 
 
-def test_a_bucket_of_many_classes_loses_no_link(spark):
-    """Sixty unlike texts with a near copy each, all in one bucket."""
+@pytest.mark.parametrize("room", [near.ROOM, 6000])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, room):
+    """A family of variants, some with a passage repeated, and unlike texts; the smaller room cuts the family into blocks."""
     share_code(spark)
-    texts = [_prose(500 + i, 60, ENGLISH) for i in range(60)]
-    rows = [(i, t) for i, t in enumerate(texts)] + [(60 + i, t + " more") for i, t in enumerate(texts)]
-    signed = near.sign(spark.createDataFrame(rows, "node long, text string")).cache()
-    found = near.classes(signed.select("node", F.lit(1).alias("bucket")), signed.select("node", "text", "sketch"))
-    assert {tuple(r) for r in found.select("node", "class").collect()} == {(i, i % 60) for i in range(120)}
+    monkeypatch.setattr(near, "ROOM", room)
+    rng, base = np.random.default_rng(6), _prose(77, 150, ENGLISH).split()
+    texts = [_prose(500 + i, 60, ENGLISH) for i in range(20)]
+    for i in range(60):
+        words = list(base)
+        for at in rng.integers(0, len(words), rng.integers(0, 7)):
+            words[at] = f"x{rng.integers(0, 30)}"
+        texts.append(" ".join(words + words[:40] * int(rng.integers(0, 3) * (i % 4 == 0))))
+    sets = []
+    for text in texts:
+        words = text.split()
+        sets.append({k: 1 + math.log(n) for k, n in Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4)).items()})
+
+    def similarity(x: dict, y: dict) -> float:
+        return sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in x.keys() | y.keys()) for i in x.keys() & y.keys())
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and a.keys() & b.keys() and similarity(a, b) >= 0.8 - 1e-9:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    found = near.mark_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(group)) and len(set(group)) > 21
 
 
 def test_signatures_estimate_similarity():

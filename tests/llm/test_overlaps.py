@@ -133,7 +133,7 @@ def test_phrases(spark, docs, least, top):
 
 def test_summary_keeps_what_is_frequent():
     rng = np.random.default_rng(1)
-    keys = np.concatenate([np.repeat(np.arange(20), 30), rng.integers(1000, 10**9, 6000)]).astype(np.uint64)
+    keys = np.concatenate([np.repeat(np.arange(20), 30), rng.integers(1000, 10**9, 6000)]).astype(np.uint32)
     rng.shuffle(keys)
     summary = phrases.Summary(len(keys) // 30 + 1)
     for some in np.array_split(keys, 50):

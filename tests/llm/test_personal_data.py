@@ -44,3 +44,23 @@ def test_identity_numbers():
     new, found = replace("number 123-45-6789.", PERMUTE)
     assert found == {"account": 1} and "123-45-6789" not in new and new[10] == "-" and new[13] == "-"
     assert replace(new, PERMUTE, back=True)[0] == "number 123-45-6789."
+
+
+def test_addresses_keep_their_own_pseudonyms():
+    names = [f"{a}{b}" for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"]
+    texts = [f"{name}@example.com" for name in [*names, *map(str.lower, names), "John.Doe", "rené", "müller.anna"]]
+    new = [replace(text, PERMUTE)[0] for text in texts]
+    assert len(set(new)) == len(texts) and [replace(text, PERMUTE, back=True)[0] for text in new] == texts
+    assert not new[-1].startswith("mü") or new[-1][2:6] != "ller"
+
+
+@pytest.mark.parametrize("data, kind", [("020 7946 0958", "phone"), ("01 23 45 67 89", "phone"), ("2001:db8::8a2e:370:7334", "ip"),
+                                        ("fe80:1:2:3:4:5:6:7", "ip")])
+def test_national_numbers_and_long_addresses(data, kind):
+    new, found = replace(f"see {data}, now", PERMUTE)
+    assert found == {kind: 1} and data not in new and replace(new, PERMUTE, back=True)[0] == f"see {data}, now"
+
+
+@pytest.mark.parametrize("text", ["at 12:34:56 or 1:2", "std::vector a::b", "00 12 34", "0 100 200 300"])
+def test_clean_text_stays(text):
+    assert replace(text, PERMUTE) == (text, {})

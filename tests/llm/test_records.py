@@ -95,3 +95,18 @@ def test_missing_segment_is_noticed(spark, scratch):
     with open(os.path.join(scratch, "damaged", "part.warc"), "wb") as archive:
         archive.write(b"WARC/1.1\r\n".join([b"", first, *others]))
     assert [r.complete for r in warc.read_pages(spark, os.path.join(scratch, "damaged")).collect()] == [False]
+
+
+def test_archives_of_both_versions(spark, scratch):
+    share_code(spark)
+    path = os.path.join(scratch, "archives")
+    pages = [(i, "u", f"page {i} " * 300) for i in range(4)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1), path)
+    (file,) = [f for f in os.listdir(path) if f.startswith("part-") and os.path.getsize(os.path.join(path, f))]
+    with gzip.open(os.path.join(path, file)) as archive:
+        records = archive.read().split(b"WARC/1.1\r\n")[1:]
+    os.makedirs(os.path.join(scratch, "mixed"))
+    with open(os.path.join(scratch, "mixed", "part.warc"), "wb") as archive:
+        archive.write(b"".join((b"WARC/1.0\r\n", b"WARC/1.1\r\n")[i % 2] + r for i, r in enumerate(records)))
+    found = warc.read_pages(spark, os.path.join(scratch, "mixed")).collect()
+    assert {(int(r.page_id), r.payload.decode()) for r in found} == {(i, html) for i, _, html in pages}

@@ -115,7 +115,13 @@ def shared_shingles(texts: DataFrame, fragments: int) -> DataFrame:
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
         nodes, counts = np.unique(nodes[new], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(counts, pa.int64())], ["node", "shared"])
+        owner = nodes.view(np.uint64) % np.uint64(fragments)
+        order = np.argsort(owner, kind="stable")
+        owners, starts = np.unique(owner[order], return_index=True)
+        cut = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(owners.astype(np.int64)), pa.array([nodes[c].tobytes() for c in cut], pa.binary()),
+             pa.array([counts[c].astype(np.uint32).tobytes() for c in cut], pa.binary())], ["owner", "nodes", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, now = [], None
@@ -129,9 +135,21 @@ def shared_shingles(texts: DataFrame, fragments: int) -> DataFrame:
         if held:
             yield settle(held)
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parts in batch.column(0).to_pylist():
+                nodes, counts = (np.frombuffer(b"".join(part[name] for part in parts), kind)
+                                 for name, kind in (("nodes", np.int64), ("counts", np.uint32)))
+                names, at = np.unique(nodes, return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), pa.array(np.bincount(at, counts, len(names)).astype(np.int64))], ["node", "shared"])
+
+    # counts of many texts travel together: a text has some in every fragment
     return (texts.select("text").mapInArrow(spread, "fragment long, nodes binary, counts binary, keys binary")
             .repartition(fragments, "fragment").sortWithinPartitions("fragment")
-            .mapInArrow(count, "node long, shared long").groupBy("node").agg(F.sum("shared").alias("shared")))
+            .mapInArrow(count, "owner long, nodes binary, counts binary")
+            .groupBy("owner").agg(F.collect_list(F.struct("nodes", "counts")).alias("parts")).select("parts")
+            .mapInArrow(add, "node long, shared long"))
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:

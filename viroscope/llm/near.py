@@ -1,18 +1,13 @@
 """Near-duplicate texts by ProbMinHash.
 
-Texts are compared as sets of five-word shingles.  Each shingle sends arrivals
-of a Poisson process, whose rate is its weight (here 1), to random components of the text's
-signature; a component keeps the shingle that arrives first, and a text is done when
-no later arrival can win.  Two texts agree in a component with the probability Jaccard
-similarity of the sets, however often a text repeats a shingle.
-
-Texts that agree in a whole band of components meet in a bucket.  There each text is compared
-with a few leaders instead of with every other one, so a bucket full of copies
-gives pairs in proportion to its members.  Pairs that are confirmed on the full texts
-join into classes; buckets that still hold several classes choose further leaders
-and are compared again, until no two members of different classes are left unseen.
-Texts that are alike but not similar enough would all meet this way, so from the second
-time on only those are compared whose overlaps with a common third text allow a link.
+A text is a set of five-word shingles, each with a weight that grows slowly with its repetitions.  Texts are
+compared by probability Jaccard similarity, which depends on the shares of the weights only; without repetitions it is
+the Jaccard similarity of the sets.  Each shingle sends arrivals of a Poisson process, whose rate is its weight, to
+random components of the text's signature; a component keeps the shingle that arrives first, and a text is done
+when no later arrival can win.  Two texts agree in a component with the probability of their similarity.
+
+Texts that agree in a whole band of components are compared exactly, by the same similarity; see
+:mod:`viroscope.llm.linking` for how large groups are settled without comparing all their pairs.
 """
 
 from __future__ import annotations
@@ -21,20 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viroscope.llm.arrays import find_words, mixed, pieces, shingles
+from viroscope.llm.arrays import Words, mixed, pieces, shingles
+from viroscope.llm.linking import components, link_pools, pools, stars
 from viroscope.llm.storage import SPACE, read, stored
 
 SHINGLE = 5                 # words
-SIMILAR = 0.8               # Jaccard similarity of shingle sets, at least
+SIMILAR = 0.8               # probability Jaccard similarity, at least
 BANDS, ROWS = 24, 6         # a pair at 0.8 shares no band with a chance of 0.0007
 SIZE = BANDS * ROWS
-MAYBE = 0.62                # agreement of signatures below which texts are not compared (5 deviations)
-KEPT = 64 << 20             # bytes of shingle sets that a task remembers
-LEADERS = 2                 # of a bucket at first, then four times as many each time
+ROOM = 1 << 19              # summed size of a block of texts; a text's size is its shingles + 512
 
 
 def signatures(keys: np.ndarray, weights: np.ndarray, of: np.ndarray, n: int, size: int = SIZE) -> np.ndarray:
@@ -62,195 +56,108 @@ def signatures(keys: np.ndarray, weights: np.ndarray, of: np.ndarray, n: int, si
     return winner.reshape(n, size)
 
 
-def sign(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``bands`` (a hash per band; none for a text without words) and ``sketch`` (a byte per component)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end, words in pieces(batch.column(batch.schema.get_field_index(text)), 1 << 19):
-                n = end - start
-                keys, of = shingles(words, SHINGLE)
-                order = np.lexsort((keys, of))
-                keys, of = keys[order], of[order]
-                new = np.ones(len(keys), bool)
-                new[1:] = (keys[1:] != keys[:-1]) | (of[1:] != of[:-1])
-                at = np.flatnonzero(new)
-                # each distinct shingle weighs 1, so texts agree as often as the sets compared later overlap
-                found = signatures(keys[at], np.ones(len(at)), of[at].astype(np.int64), n)
-                bands = np.zeros((n, BANDS), np.uint64)
-                for k in range(ROWS):
-                    bands = mixed(bands + found[:, k::ROWS] + np.uint64(k))
-                bands = mixed(bands + np.arange(BANDS, dtype=np.uint64))
-                sketch = (found & np.uint64(255)).astype(np.uint8)
-                filled = words.counts > 0
-                edges = np.concatenate([[0], np.cumsum(filled)]).astype(np.int32) * BANDS
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(start, n).columns,
-                     pa.ListArray.from_arrays(edges, pa.array(bands[filled].view(np.int64).ravel())),
-                     pa.array([row.tobytes() for row in sketch], pa.binary())],
-                    schema=pa.schema([*batch.schema, ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())]))
-
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("bands", T.ArrayType(T.LongType())),
-                                              T.StructField("sketch", T.BinaryType())]))
-
-
-class Comparison:
-    """Jaccard similarity of texts' shingle sets; sets are kept, as a group's texts come in many pairs."""
-
-    def __init__(self, room: int = KEPT):
-        self.sets: dict[str, np.ndarray] = {}
-        self.room = self.left = room
-
-    def shingles(self, text: str) -> np.ndarray:
-        if text not in self.sets:
-            data = np.frombuffer(text.encode(), np.uint8)
-            found = np.unique(shingles(find_words(data, np.array([0, len(data)])), SHINGLE)[0])
-            self.left -= found.nbytes + len(data)
-            if self.left < 0:
-                self.sets.clear()
-                self.left = self.room - found.nbytes - len(data)
-            self.sets[text] = found
-        return self.sets[text]
-
-    def __call__(self, a: str, b: str) -> float:
-        left, right = self.shingles(a), self.shingles(b)
-        if min(len(left), len(right)) < SIMILAR * max(len(left), len(right)):
-            return 0.0          # sets of such different sizes cannot be similar
-        both = len(np.intersect1d(left, right, assume_unique=True))
-        return both / max(1, len(left) + len(right) - both)
-
-
-def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare the texts of all pairs (a, b) whose sketches agree well enough: (a, b, similar).
-
-    ``texts`` has node, text and sketch.
+def weighted_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different shingles of each text, sorted, their weights (1 + ln of the occurrences) and the text of each."""
+    keys, of = shingles(words, SHINGLE)
+    order = np.lexsort((keys, of))
+    keys, of = keys[order], of[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (of[1:] != of[:-1])
+    at = np.flatnonzero(new)
+    return keys[at], 1 + np.log(np.diff([*at, len(keys)])), of[at].astype(np.int64)
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def bands(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A hash of each band of a text's signature; none for a text without words."""
+    for column in texts:
+        found = []
+        for start, end, words in pieces(column, 1 << 19):
+            n = end - start
+            won = signatures(*weighted_shingles(words), n)
+            hashes = np.zeros((n, BANDS), np.uint64)
+            for k in range(ROWS):
+                hashes = mixed(hashes + won[:, k::ROWS] + np.uint64(k))
+            hashes = mixed(hashes + np.arange(BANDS, dtype=np.uint64))
+            filled = words.counts > 0
+            edges = np.concatenate([[0], np.cumsum(filled)]).astype(np.int32) * BANDS
+            found.append(pa.ListArray.from_arrays(edges, pa.array(hashes[filled].view(np.int64).ravel())))
+        yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
+
+
+def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Probability Jaccard similarity of two weighted sets, each of sorted keys and weights.
+
+    A common key i counts 1 / sum over all keys j of max(x_j / x_i, y_j / y_i).  Sorted by y / x, the keys up to i
+    have the first of the two as their maximum and the others the second.
     """
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SIZE)
-                           for i in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((left == right).mean(axis=1) >= MAYBE))
+    (keys, x), (others, y) = a, b
+    _, left, right = np.intersect1d(keys, others, assume_unique=True, return_indices=True)
+    only_x, only_y, x, y = x.sum() - x[left].sum(), y.sum() - y[right].sum(), x[left], y[right]
+    order = np.argsort(y / x)
+    x, y = x[order], y[order]
+    return float((1 / ((only_x + np.cumsum(x)) / x + (only_y + y.sum() - np.cumsum(y)) / y)).sum())
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        similarity = Comparison()
-        for batch in batches:
-            found = [similarity(*texts) >= SIMILAR for texts in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.bool_())], ["a", "b", "similar"])
-
-    sketches = texts.select("node", "sketch")
-    likely = stored(pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
-                    .select("a", "b", "left", "right").mapInArrow(agree, "a long, b long"), "likely-pairs")
-    # every text moves once to meet its pairs, and only those in pairs move again
-    return stored(likely.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-                  .join(texts.select("node", "text"), "node").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
-                  .mapInArrow(similar, "a long, b long, similar boolean"), "compared-pairs")
 
+def similar(sets: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which of the ``left`` sets are similar to which of the ``right`` ones.
 
-def overlaps(now: DataFrame, texts: DataFrame) -> DataFrame:
-    """What each node has in common with its anchor: (node, anchor, total, inside, shared).
-
-    ``total`` counts a text's shingles, ``inside`` those that its anchor has too and ``shared``
-    those that the anchor lacks but another text with this anchor has.
+    Sets whose weights are all equal are compared by counting, all at once.  A pair of others is
+    compared only if it could be similar and earlier links don't join it already.
     """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = Comparison()
+    counts = np.array([len(keys) for keys, _ in sets])
+    even = np.array([np.ptp(w) == 0 for _, w in sets])
+    of = np.repeat(np.arange(len(sets)), counts)
+    _, column, uses = np.unique(np.concatenate([k for k, _ in sets]), return_inverse=True, return_counts=True)
+    share = np.concatenate([w / w.sum() for _, w in sets]).astype(np.float32)
+    common = uses[column] > 1
+    names, column = np.unique(column[common], return_inverse=True)
+    of, share = of[common], share[common]
+    both, first, second = (np.zeros((len(left), len(right)), np.float32) for _ in range(3))
+    for begin in range(0, len(names), 2048):
+        here = (column >= begin) & (column < begin + 2048)
+        has, part = np.zeros((2, len(sets), 2048), np.float32)
+        has[of[here], column[here] - begin], part[of[here], column[here] - begin] = 1, share[here]
+        both += has[left] @ has[right].T
+        if not even.all():
+            first += part[left] @ has[right].T
+            second += has[left] @ part[right].T
+    plain = even[left][:, None] & even[right][None]
+    union = counts[left][:, None] + counts[right][None] - both
+    linked = plain & (both >= SIMILAR * union - 1e-3)
+    linked &= left[:, None] != right[None]
+    # a common key counts no more than its share of either set
+    group = np.arange(len(sets))
+    for i, j in zip(*np.nonzero(linked)) if not plain.all() else ():
+        group[group == group[right[j]]] = group[left[i]]
+    for i, j in zip(*np.nonzero(~plain & (np.minimum(first, second) >= SIMILAR - 1e-3))):
+        a, b = left[i], right[j]
+        if group[a] != group[b] and similarity(sets[a], sets[b]) >= SIMILAR - 1e-9:
+            linked[i, j] = True
+            group[group == group[b]] = group[a]
+    return linked
+
+
+def compare_texts(items: DataFrame) -> DataFrame:
+    """Links among the texts of every meeting."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total, outside = [], []
-            for text, anchor in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                own = sets.shingles(text)
-                total.append(len(own))
-                outside.append(np.setdiff1d(own, sets.shingles(anchor), assume_unique=True).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(total, pa.int64()), pa.array(outside, pa.list_(pa.int64()))],
-                ["node", "anchor", "total", "outside"])
-
-    found = stored(now.select("node", "anchor").distinct().join(texts.select("node", "text"), "node")
-                   .join(texts.select(F.col("node").alias("anchor"), F.col("text").alias("anchor_text")), "anchor")
-                   .select("node", "anchor", "text", "anchor_text")
-                   .mapInArrow(compare, "node long, anchor long, total long, outside array<long>"), "overlaps")
-    alone = (found.select("node", "anchor", F.explode("outside").alias("shingle"))
-             .groupBy("anchor", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).filter("n = 1")
-             .groupBy("node", "anchor").agg(F.count("*").alias("alone")))
-    return found.join(alone, ["node", "anchor"], "left").select(
-        "node", "anchor", "total", (F.col("total") - F.size("outside")).alias("inside"),
-        (F.size("outside") - F.coalesce("alone", F.lit(0))).alias("shared"))
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from every linked node: (node, class).
-
-    Nodes take the smallest class among their neighbours, then that class's own class,
-    until nothing changes; the second step halves the way that is left.
-    """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("class"))
-                    .withColumnRenamed("a", "node"), "classes")
-    while True:
-        near = (both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("class").alias("near")))
-        moved = labels.join(near, labels["node"] == near["a"]).select(
-            "node", F.col("class").alias("old"), F.least("class", "near").alias("class"))
-        up = moved.select(F.col("node").alias("class"), F.col("class").alias("upper"))
-        moved = stored(moved.join(up, "class", "left").select(
-            "node", "old", F.least("class", "upper").alias("class")), "classes")
-        labels = moved.select("node", "class")
-        if moved.filter("class != old").isEmpty():
-            return labels
-
-
-def classes(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Classes of similar texts: (node, class) of those that have a similar one.
-
-    ``members`` has a row (node, bucket) for every band of every distinct text.  A leader
-    meets all members of its bucket that it could be similar to, so it has no link left to
-    find there and leaves.
-    A bucket is done when those that remain are of one class.
-    """
-    spark = members.sparkSession
-    compared = spark.createDataFrame([], "a long, b long, similar boolean")
-    labels = spark.createDataFrame([], "node long, class long")
-    degrees = spark.createDataFrame([], "node long, degree long")
-    leads = LEADERS
-    while True:
-        now = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
-        sizes = now.groupBy("bucket", "class").agg(F.count("*").alias("n"))
-        several = sizes.groupBy("bucket").agg(
-            F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
-        now = stored(now.join(several, "bucket").select("bucket", "node", "class", "largest"), "open-buckets")
-        if now.isEmpty():
-            return labels
-        if leads == LEADERS:
-            now = now.withColumns(dict.fromkeys(["total", "inside", "shared"], F.lit(0)))
-        else:
-            # the most linked text of a bucket's largest class is the anchor of all its members
-            heads = labels.join(degrees, "node").groupBy(F.col("class").alias("largest")).agg(
-                F.max_by("node", F.struct("degree", "node")).alias("head"))
-            anchored = stored(now.join(heads, "largest", "left").withColumn("anchor", F.coalesce("head", "largest"))
-                              .drop("head"), "anchored")
-            now = stored(anchored.join(overlaps(anchored, texts), ["node", "anchor"]).drop("anchor"), "bounded")
-        # texts with many links are likely to have more; members outside the largest class
-        # lead as well, as few of them can settle a bucket
-        most_linked = Window.partitionBy("bucket").orderBy(F.col("degree").desc_nulls_last(), "node")
-        outside = now.filter("class != largest")
-        own = [F.col(c).alias(f"leader_{c}") for c in ("class", "total", "inside", "shared")]
-        leaders = stored(
-            now.join(degrees, "node", "left").withColumn("place", F.row_number().over(most_linked))
-            .filter(F.col("place") <= leads).select("bucket", F.col("node").alias("leader"), *own)
-            .union(outside.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("node")))
-                   .filter(F.col("place") <= leads).select("bucket", "node", *own)).distinct(), "leaders")
-        # common shingles, at most, must reach the share of both totals that SIMILAR asks for
-        common = F.least("inside", "leader_inside") + F.least("shared", "leader_shared")
-        could_link = common * (1 + SIMILAR) + 1e-6 >= (F.col("total") + F.col("leader_total")) * SIMILAR
-        pairs = now.join(leaders, "bucket").filter("class != leader_class").filter(could_link).select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        new = confirm(pairs.join(compared, ["a", "b"], "left_anti"), texts)
-        compared = compared.union(new)
-        if not new.filter("similar").isEmpty():
-            links = compared.filter("similar").select("a", "b")
-            labels = components(links)
-            degrees = stored(links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
-                F.count("*").alias("degree")), "link-counts")
-        members = now.select("bucket", "node").join(
-            leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
-        leads *= 4
+            for texts in batch.column(0):
+                texts = texts.values
+                left, right = (np.flatnonzero(texts.field(side).to_numpy(zero_copy_only=False)) for side in ("left", "right"))
+                if not len(left) or not len(right):
+                    continue
+                sets = []
+                for _, _, words in pieces(texts.field("text")):
+                    keys, weights, of = weighted_shingles(words)
+                    edges = np.searchsorted(of, np.arange(len(words.offsets)))
+                    sets += [(keys[a:b], weights[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+                nodes = texts.field("node").to_numpy()
+                a, b = stars(similar(sets, left, right), nodes[left], nodes[right])
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return items.groupBy("meeting").agg(F.collect_list(F.struct("node", "left", "right", "text")).alias("texts")).select(
+        "texts").mapInArrow(run, "a long, b long")
 
 
 def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -259,23 +166,25 @@ def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     Adds ``class_id`` (the smallest key of the class), ``class_size`` and ``kept`` (true for
     one row of each class).  Texts with the same words are alike whatever their white space;
     shorter texts than a shingle are alike only then, and so are texts without words and
-    nulls.  A null key counts as the largest; repeated rows fall into one class.  Columns
-    of ``docs`` with the name of an added one are replaced.
+    nulls.  A null key counts as the largest; repeated rows fall into one class.  Long texts are compared as a whole.  An
+    empty table gives an empty one.  Columns of ``docs`` with the name of an added one are replaced.
     """
     docs = docs.drop("class_id", "class_size", "kept")
     words = F.btrim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SPACE, " "))
-    rows = stored(sign(docs.withColumns({"_digest": F.sha2(words, 256), "_row": F.monotonically_increasing_id()}), text),
-                  "signed-texts")
-    alike = stored(rows.groupBy("_digest").agg(F.min("_row").alias("node")), "equal-texts")
-    members = stored(rows.select(F.col("_row").alias("node"), "bands").join(alike, "node", "left_semi")
-                     .select("node", F.explode("bands").alias("bucket")), "text-bands")
-    texts = rows.select(F.col("_row").alias("node"), F.col(text).alias("text"), "sketch")
-    placed = rows.select(F.col(key).alias("key"), "_row", "_digest").join(alike, "_digest").join(
-        classes(members, texts), "node", "left").select("key", "_row", F.coalesce("class", "node").alias("class"))
-    groups = placed.groupBy("class").agg(F.min("key").alias("class_id"), F.count("*").alias("class_size"),
-                                         F.coalesce(F.min_by("_row", "key"), F.min("_row")).alias("keep"))
-    marks = placed.join(groups, "class").select("_row", "class_id", "class_size", (F.col("_row") == F.col("keep")).alias("kept"))
-    return rows.select(*docs.columns, "_row").join(marks, "_row").select(*docs.columns, "class_id", "class_size", "kept")
+    rows = stored(docs.withColumns({"_digest": F.sha2(words, 256), "_row": F.monotonically_increasing_id()}),
+                  "numbered-texts")
+    alike = stored(rows.groupBy("_digest").agg(F.min("_row").alias("node"), F.min(key).alias("key"), F.count("*").alias("n"),
+                                               F.coalesce(F.min_by("_row", key), F.min("_row")).alias("first")), "equal-texts")
+    texts = rows.select(F.col("_row").alias("node"), F.col(text).alias("text")).join(alike.select("node"), "node", "left_semi")
+    members = stored(texts.select("node", F.explode(bands("text")).alias("bucket")), "text-bands")
+    met = texts.join(pools(members), "node").withColumn("size", (F.octet_length("text") / 6 + 512).cast("long"))
+    labels = components(link_pools(met, compare_texts, ROOM))
+
+    placed = stored(alike.join(labels, "node", "left").withColumn("class", F.coalesce("class", "node")), "placed-texts")
+    groups = placed.groupBy("class").agg(F.min("key").alias("class_id"), F.sum("n").alias("class_size"),
+                                         F.coalesce(F.min_by("first", "key"), F.min("first")).alias("keep"))
+    marks = placed.join(groups, "class").select("_digest", "class_id", "class_size", "keep")
+    return rows.join(marks, "_digest").select(*docs.columns, "class_id", "class_size", (F.col("_row") == F.col("keep")).alias("kept"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,9 @@ LEAST = 30                  # occurrences of a frequent run of words
 LONGEST = 4                 # words in a phrase
 INSIDE = 80                 # a phrase is dropped if a longer one has this percentage of its occurrences
 TOP = 2000                  # phrases of each language
-PIECE = 4 << 20             # bytes of text handled together
-MASS = 1 << 24              # runs of words dealt to one hash partition, roughly
-SPARE = 8                   # room of a summary, times the least that the guarantee needs
+PIECE = 2 << 20             # bytes of text handled together
+MASS = 1 << 23              # runs of words dealt to one hash partition, roughly
+SPARE = 4                   # room of a summary, times the least that the guarantee needs
 BITS = 27                   # of the filter, 2 ** BITS; a fuller one only lets more through to be counted
 
 # Words end at blanks and tabs; phrases also end at these signs and line breaks.
@@ -71,11 +71,11 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 class Summary:
-    """Misra-Gries summary with room for ``room`` keys; ``missing`` bounds what a key's count lacks."""
+    """Misra-Gries summary with room for ``room`` keys of 32 bits; ``missing`` bounds what a key's count lacks."""
 
     def __init__(self, room: int):
         self.room, self.missing = room, 0
-        self.keys, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.keys, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
         self.waiting, self.size = [], 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -112,18 +112,20 @@ def frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
                 cut = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
                 mass = [int(counts[c].sum()) for c in cut]
                 short = ((keys * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype(np.uint32)
+                # most runs occur once; only the other counts are sent, for the last keys
+                cut = [np.arange(c.start, c.stop)[np.argsort(counts[c] > 1, kind="stable")] for c in cut]
                 part = np.arange(partitions)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([part, part])), pa.array(np.repeat([0, 1], partitions)), pa.array([*mass, *mass]),
                      pa.array([None] * partitions + [short[c].tobytes() for c in cut], pa.binary()),
-                     pa.array([None] * partitions + [counts[c].tobytes() for c in cut], pa.binary())],
+                     pa.array([None] * partitions + [counts[c][counts[c] > 1].tobytes() for c in cut], pa.binary())],
                     ["part", "turn", "mass", "keys", "counts"])
 
     def survive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def close() -> pa.RecordBatch:
             summary.settle()
             kept = summary.keys[summary.counts + summary.missing >= least]
-            bits = np.unique(places(kept + (np.uint64(part) << np.uint64(32))))
+            bits = np.unique(places(kept.astype(np.uint64) + (np.uint64(part) << np.uint64(32))))
             slices, starts = np.unique(bits >> 20, return_index=True)
             ends = [*starts[1:], len(bits)]
             return pa.RecordBatch.from_arrays(
@@ -132,7 +134,7 @@ def frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
 
         part, mass, summary = None, 0, None
         for batch in batches:
-            for here, turn, more, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            for here, turn, more, keys, counts in zip(*(c.to_pylist() for c in batch.columns[:3]), *batch.columns[3:]):
                 if here != part:
                     if summary:
                         yield close()
@@ -141,7 +143,8 @@ def frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
                     mass += more
                     continue
                 summary = summary or Summary(SPARE * mass // least + 1)
-                summary.add(np.frombuffer(keys, np.uint32).astype(np.uint64), np.frombuffer(counts, np.uint32).astype(np.int64))
+                keys, several = (np.frombuffer(c.as_buffer(), np.uint32) for c in (keys, counts))
+                summary.add(keys, np.concatenate([np.ones(len(keys) - len(several), np.uint32), several]))
         if summary:
             yield close()
 

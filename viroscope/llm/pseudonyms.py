@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 
@@ -27,11 +28,13 @@ ROUNDS = 8
 _PHONE = r"(?<![\w+])(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 PHONE = re.compile(_PHONE, re.ASCII)
 PERSONAL = re.compile(r"""
-    (?<![\w.%+-])(?P<email>[\w.%+-]{1,64})@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+
+    (?<![\w.%+\u00c0-\u1fff-])(?P<email>[\w.%+\u00c0-\u1fff-]{1,64})@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+
+  | (?<![\w:.])(?P<ip6>(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4})(?![\w:])
   | (?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)
   | (?<![\d.-])(?P<date>\d{4}-\d\d-\d\d | \d\d?[./]\d\d?[./]\d{4})(?![\d-])
   | (?<![\w+-])(?P<identity>\d{3}-\d\d-\d{4})(?!-?\w)
   | (?<![\w+])(?P<abroad>\+[1-9](?:[ ./()-]{0,3}\d){7,14})(?!\d)
+  | (?<![\w.+-])(?P<national>0\d{1,4}(?:[ ]\d{2,4}){2,4})(?![ .-]?\d)
   | (?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d)
   | (?P<phone>""" + _PHONE.replace("[ .-]", "[\\ .-]") + r""")
 """, re.VERBOSE | re.ASCII)
@@ -148,6 +151,19 @@ _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 def pseudonym(kind: str, text: str, permute: Permutation, back: bool = False) -> tuple[str, str] | None:
     """The kind a string turns out to be and its pseudonym; None if it isn't personal data."""
     digits = re.sub(r"\D", "", text)
+    if kind == "ip6":
+        try:
+            address = ipaddress.IPv6Address(text)
+        except ValueError:
+            return None
+        if len(re.sub(":", "", text)) < 4:              # more likely code than an address
+            return None
+        return "ip", str(ipaddress.IPv6Address(permute.apply(int(address), 1 << 128, kind, back)))
+    if kind == "national":
+        if not 9 <= len(digits) <= 11:
+            return None
+        # the leading 0 stays
+        return "phone", _fill(text, f"0{permute.apply(int(digits[1:]), 10 ** (len(digits) - 1), kind, back):0{len(digits) - 1}}")
     if kind == "ip":
         parts = [int(p) for p in text.split(".")]
         if max(parts) > 255:
@@ -191,7 +207,7 @@ def pseudonym(kind: str, text: str, permute: Permutation, back: bool = False) ->
     value, limit = 0, 1
     for c, (base, size) in zip(text, sizes):
         value, limit = value * size + ord(c) - base, limit * size
-    value, out = permute.apply(value, limit, kind + re.sub(r"[a-z]", "a", re.sub(r"\d", "0", text)), back), []
+    value, out = permute.apply(value, limit, kind + re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "0", text))), back), []
     for base, size in reversed(sizes):
         value, rest = divmod(value, size)
         out.append(chr(base + rest))

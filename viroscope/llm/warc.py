@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from viroscope.llm.storage import new_folder, read, stored
 
 VERSION = b"WARC/1.1\r\n"
+BEGINNING = b"WARC/1."      # of a record of either version
 BETWEEN = b"\r\n\r\n"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -120,11 +121,11 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives at ``path``, segments apart.
+    """All records of the archives at ``path``, of WARC 1.0 or 1.1, segments apart.
 
     ``whole`` is false for a record with less content than it declares.
     """
-    pieces = spark.read.option("lineSep", VERSION.decode()).text(path).select(F.col("value").cast("binary"))
+    pieces = spark.read.option("lineSep", BEGINNING.decode()).text(path).select(F.col("value").cast("binary"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row(headers: dict[str, str], block: bytes) -> dict:
@@ -144,7 +145,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             out = []
             for piece in batch.column(0).to_pylist():
                 if headers is not None and len(block) < int(headers.get("content-length", 0)):
-                    block += VERSION + piece        # content that looks like the start of a record
+                    block += BEGINNING + piece        # content that looks like the start of a record
                     continue
                 if headers is not None:
                     out.append(row(headers, block))
