@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import pickle
 import re
 from collections import OrderedDict
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WINDOW = 24                 # bytes that decide about a cut
 CHUNK = 2048                # bytes between cuts, on average
 LEAST = 256                 # bytes between cuts, at least
-CACHE = 64 << 20            # bytes of chunks that a task remembers
+CACHE = 16 << 20            # bytes of chunks that a task remembers
 
 # A space after a visible ASCII character always starts a new token.
 _first_gap = re.compile(rb"[\x21-\x7e](?= )")
@@ -58,8 +59,11 @@ def default_vocabulary() -> str:
 
 
 @lru_cache(maxsize=2)
-def _codec(vocabulary: str) -> tuple[tiktoken.Encoding, list[bytes]]:
-    """The encoder and the bytes of every token id."""
+def _tables(vocabulary: str) -> tuple[bytes, list[bytes]]:
+    """What an encoder needs, in few bytes, and the bytes of every token id.
+
+    Workers get these instead of the vocabulary, which takes much more room once it is parsed.
+    """
     found = json.loads(vocabulary)
     # the format writes bytes as printable characters: those that are printable stand for
     # themselves, the others follow from code point 256 on
@@ -69,10 +73,16 @@ def _codec(vocabulary: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     special = {t["content"]: t["id"] for t in found["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): i for token, i in found["model"]["vocab"].items() if token not in special}
     by_id = {i: b for b, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
-    return (tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special),
+    return (pickle.dumps((ranks, special)),
             [by_id.get(i, b"") for i in range(max(by_id) + 1)])
 
 
+@lru_cache(maxsize=2)
+def _encoding(tables: bytes) -> tiktoken.Encoding:
+    ranks, special = pickle.loads(tables)
+    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
 def cuts(data: bytes) -> tuple[list[int], int]:
     """Where to cut a text, and a fingerprint that similar texts are likely to share."""
     hashes = rolling(np.frombuffer(data, np.uint8), WINDOW)
@@ -91,8 +101,8 @@ def cuts(data: bytes) -> tuple[list[int], int]:
 class ChunkEncoder:
     """Encodes texts, remembering the tokens of chunks."""
 
-    def __init__(self, vocabulary: str, cache: int = CACHE):
-        self.encoding, _ = _codec(vocabulary)
+    def __init__(self, vocabulary: str | bytes, cache: int = CACHE):
+        self.encoding = _encoding(_tables(vocabulary)[0] if isinstance(vocabulary, str) else vocabulary)
         self.chunks: OrderedDict[bytes, tuple] = OrderedDict()
         self.room = cache
         self.reused = 0
@@ -149,7 +159,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     encoded alike.  A column ``ids`` of ``docs`` is replaced.
     """
     docs = docs.drop("ids")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(_tables(vocabulary)[0])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,10 +181,10 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``: the text of packed token ids, special tokens included; null for null."""
     encoded = encoded.drop("decoded")
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = encoded.sparkSession.sparkContext.broadcast(_tables(vocabulary)[1])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, tokens = _codec(shared.value)
+        tokens = shared.value
         for batch in batches:
             found = [None if v.as_py() is None else b"".join(
                 map(tokens.__getitem__, np.frombuffer(v.as_py(), "<u4").tolist())).decode("utf-8", "replace")
