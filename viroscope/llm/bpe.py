@@ -151,15 +151,23 @@ def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
                                       schema=pa.schema([*batch.schema, (name, values.type)]))
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+def _texts(packed: list[bytes | None], tokens: list[bytes]) -> pa.Array:
+    return pa.array([None if ids is None else b"".join(
+        map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace") for ids in packed], pa.string())
+
+
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """Add ``ids``: each text's token ids, packed as little-endian unsigned 32-bit integers.
 
+    With ``decoded`` a column of that name has the text that the ids stand for, as :func:`decode` gives it; the
+    worker that encoded a text decodes it too.
+
     ``vocabulary`` comes from :func:`read_vocabulary`.  Strings of special tokens in a
     text give those tokens.  A null or empty text has no tokens; repeated rows are
     encoded alike.  A column ``ids`` of ``docs`` is replaced.
     """
-    docs = docs.drop("ids")
-    shared = docs.sparkSession.sparkContext.broadcast(_tables(vocabulary)[0])
+    docs = docs.drop("ids", *["decoded"] * decoded)
+    shared = docs.sparkSession.sparkContext.broadcast(_tables(vocabulary)[:1 + decoded])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,15 +175,18 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
             yield _with(batch, "_route", pa.array([cuts((v.as_py() or "").encode())[1] for v in column], pa.int64()))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(shared.value)
+        encoder = ChunkEncoder(shared.value[0])
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
-            yield _with(batch, "ids", pa.array([encoder.encode(v.as_py()).tobytes() for v in column], pa.binary()))
+            ids = [encoder.encode(v.as_py()).tobytes() for v in column]
+            batch = _with(batch, "ids", pa.array(ids, pa.binary()))
+            yield _with(batch, "decoded", _texts(ids, shared.value[1])) if decoded else batch
 
     routed = docs.mapInArrow(route, T.StructType([*docs.schema.fields, T.StructField("_route", T.LongType())]))
     # rebalancing keeps equal routes together but splits partitions that grow too large
     together = docs.sparkSession.sql("SELECT /*+ REBALANCE(_route) */ * FROM {routed}", routed=routed).drop("_route")
-    return together.mapInArrow(tokens, T.StructType([*docs.schema.fields, T.StructField("ids", T.BinaryType())]))
+    added = [T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())][:1 + decoded]
+    return together.mapInArrow(tokens, T.StructType([*docs.schema.fields, *added]))
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
@@ -184,12 +195,8 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(_tables(vocabulary)[1])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value
         for batch in batches:
-            found = [None if v.as_py() is None else b"".join(
-                map(tokens.__getitem__, np.frombuffer(v.as_py(), "<u4").tolist())).decode("utf-8", "replace")
-                for v in batch.column(batch.schema.get_field_index(ids))]
-            yield _with(batch, "decoded", pa.array(found, pa.string()))
+            yield _with(batch, "decoded", _texts(batch.column(batch.schema.get_field_index(ids)).to_pylist(), shared.value))
 
     return encoded.mapInArrow(texts, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
 
@@ -200,7 +207,6 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     ``tokenizer`` is a vocabulary file; see :func:`default_vocabulary`.
     """
     vocabulary = read_vocabulary(tokenizer or default_vocabulary())
-    encoded = encode(read(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return decode(encoded, vocabulary).select(
+    return encode(read(spark, folder, "documents").select("doc_id", "text"), vocabulary, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
