@@ -59,8 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, packed as in :mod:`viroscope.llm.bpe`, and a digest of the text they decode to."""
     vocabulary = bpe.read_vocabulary(bpe.default_vocabulary())
-    encoded = bpe.encode(docs.select(*NEEDED), vocabulary).select("doc_id", "lang", "source", "ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(docs.select(*NEEDED), vocabulary, decoded=True).select(
         "doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

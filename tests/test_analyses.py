@@ -1,4 +1,4 @@
-"""The standing analyses against their plain SQL statements, in DuckDB."""
+"""The standing analyses on small tables with known results."""
 
 from __future__ import annotations
 
@@ -11,17 +11,13 @@ from viroscope.plans.plain_sql import sql_text
 from viroscope.schemas import COHORTS, empty_table
 from viroscope.sources.tables import Warehouse, read_warehouse
 
-CASES = ["top_functional_categories", "json_annotation_extract", "high_confidence_votus"]
-
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("name", CASES)
-def test_matches_sql(spark, name, scale):
+def test_json_fields_match_sql(spark, scale):
     folder = data_dir(scale)
-    wh = read_warehouse(spark, folder)
-    got = spark_rows(getattr(A, name)(wh))
-    want = duckdb_rows(folder, sql_text(name))
-    assert same_rows(got, want, ordered=name == "top_functional_categories"), diff_rows(got, want)
+    got = spark_rows(A.json_annotation_extract(read_warehouse(spark, folder)))
+    want = duckdb_rows(folder, sql_text("json_annotation_extract"))
+    assert same_rows(got, want), diff_rows(got, want)
 
 
 def _rows(spark, table, *rows):
@@ -73,3 +69,19 @@ def test_hallmark_inventory(small):
     (row,) = A.hallmark_gene_inventory(small).collect()
     assert row.contig_id == "c1" and {3, 2} <= set(row)
     assert "capsid" in str(row) and "portal" in str(row) and "lysin" not in str(row)
+
+
+def test_top_functional_categories(spark, small):
+    genes = [("tail", "c1", "Virus_hallmark"), ("tail", "c1", None), ("tail", "c2", "Unknown"), ("lysin", "c1", None), ("lysin", "c3", None),
+             ("portal", "c2", "virus_hallmark"), *[(f, "c1", "Virus_hallmark") for f in ("Unknown", "NA", "", None) for _ in range(9)]]
+    table = _rows(spark, "dim_gene_annotations", *[
+        {"gene_id": i, "genomad_annotation": f, "contig_id": c, "virus_hallmark": h} for i, (f, c, h) in enumerate(genes)])
+    found = A.top_functional_categories(small.with_table("dim_gene_annotations", table))
+    assert [tuple(r) for r in found.collect()] == [("tail", 3, 2, True), ("lysin", 2, 2, None), ("portal", 1, 1, False)]
+    assert A.top_functional_categories(small.with_table("dim_gene_annotations", table), limit=2).count() == 2
+
+
+def test_high_confidence_votus(small):
+    rows = {r.contig_id: r for r in A.high_confidence_votus(small).collect()}
+    assert set(rows) == {"c1", "c3"}
+    assert (rows["c3"].votu_id, rows["c3"].checkv_quality, rows["c3"].virus_length_bp) == (3, "Complete", 1000)

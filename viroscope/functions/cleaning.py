@@ -57,17 +57,20 @@ def fits_text(c, limit: int | None) -> Column:
     return F.lit(True) if limit is None else (F.length(c) <= F.lit(limit))
 
 
+SPACE = r"\s\x1c-\x1f"        # with (?U), all white space of Unicode and four separators
+
+
 def parse_yes(c) -> Column:
     """True only when the cell, stripped of outer white space and lower-cased,
     is 'yes'; anything else, missing included, is false."""
-    stripped = F.regexp_replace(_c(c), r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(_c(c), f"(?U)^[{SPACE}]+|[{SPACE}]+$", "")
     return F.coalesce(F.lower(stripped) == F.lit("yes"), F.lit(False))
 
 
 def blank_to_null(c) -> Column:
     """Missing or all-white-space text becomes null; other text stays untrimmed."""
     c = present(c)
-    return F.when(c.rlike(r"\S"), c)
+    return F.when(c.rlike(f"(?U)[^{SPACE}]"), c)
 
 
 def with_default(value: Column, c, default) -> Column:

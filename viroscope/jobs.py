@@ -379,9 +379,11 @@ def load_new_warehouse(spark: SparkSession, folder: str, out: str | None = None)
     return R.load_new_warehouse(spark, read_raw(spark, folder), _out(spark, "new-warehouse", out))
 
 
-def load_and_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def load_and_refresh(spark: SparkSession, folder: str, out: str | None = None, snapshot: str | None = None) -> DataFrame:
+    """Load all runs, write the standing analyses and refresh the snapshot that :func:`high_confidence_votus` stores."""
     return R.load_and_refresh(spark, read_raw(spark, folder), read_warehouse(spark, folder),
-                              _out(spark, "refresh", out))
+                              _out(spark, "refresh", out),
+                              table_path(snapshot or snapshot_folder(spark, folder), "high_confidence_votus"))
 
 
 def load_resume(spark: SparkSession, raw_folder: str, stored_folder: str, out: str | None = None,

@@ -73,23 +73,27 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame] | Iterable
 
 
 def materialize_view(df: DataFrame, path: str, unique: list[str]) -> DataFrame:
-    """Store ``df`` as a snapshot at ``path``, replacing an earlier snapshot.
+    """Store ``df`` as the newest snapshot at ``path``; :func:`read_snapshot` gives its rows from then on.
 
-    The rows are written aside and checked first: if ``unique`` repeats, the earlier
-    snapshot stays as it is.  A snapshot does not follow later changes of the tables it
-    was computed from; calling this again is the refresh.
+    The rows are written aside and checked first.  If ``unique`` repeats, or the job fails at any
+    point, the earlier snapshot stays in force.  A snapshot does not follow later changes of the tables it
+    was computed from; calling this again is the refresh.  Earlier snapshots are kept for jobs that still read them.
     """
     spark = df.sparkSession
-    aside = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    try:
+
+    def write(aside: str) -> None:
         df.write.parquet(aside)
         fresh = spark.read.schema(df.schema).parquet(aside)
         if not fresh.groupBy(*unique).count().filter("count > 1").isEmpty():
             raise ValueError(f"{', '.join(unique)} is not unique; the snapshot at {path} was not replaced")
-        fresh.write.mode("overwrite").parquet(path)
-    finally:
-        _remove_own(spark, aside)
-    return spark.read.schema(df.schema).parquet(path)
+
+    newest = commit_folder(spark, f"{path.rstrip('/')}/{next_version(newest_version(spark, path))}", write)
+    return spark.read.schema(df.schema).parquet(newest)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshot last stored at ``path``."""
+    return spark.read.parquet(f"{path.rstrip('/')}/{newest_version(spark, path)}")
 
 
 def write_clustered(df: DataFrame, path: str, keys: list[str], range_partition: bool = True,
