@@ -45,8 +45,11 @@ def pools(members: DataFrame) -> DataFrame:
     ``members`` has a row (node, bucket) for every bucket of every node.
     """
     heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last")).filter("head < last")
-    return components(members.join(heads, "bucket").filter("node != head").select(
-        F.col("head").alias("a"), F.col("node").alias("b")).distinct()).withColumnRenamed("class", "pool")
+    # a node is linked with the smallest head of its buckets alone, and that one with the other heads: many nodes
+    # have the same heads, so few links are left
+    own = members.join(heads, "bucket").groupBy("node").agg(F.array_sort(F.collect_set("head")).alias("heads"))
+    links = own.select(F.col("heads")[0].alias("a"), F.explode(F.array_union("heads", F.array("node"))).alias("b"))
+    return components(links.filter("a != b").distinct()).withColumnRenamed("class", "pool")
 
 
 def stars(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
