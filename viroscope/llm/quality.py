@@ -3,7 +3,8 @@
 Every text gets a few signals (word length, symbols, repeated lines, repeated
 passages).  Their distributions are summarised per language and source in
 quantile sketches, the limits are read from the sketches, and each document is
-joined with the limits of its own group.
+joined with the limits of its own group.  The limits of a source are drawn towards
+those of its whole language, the more so the fewer documents it has.
 
 A sketch is a table of counts over logarithmic bins, so a quantile has a bounded
 relative error, two sketches merge by adding counts, and the merged sketch does
@@ -19,7 +20,7 @@ from viroscope.llm.storage import SPACE, read, stored
 
 WINDOW = 5           # words in a repeated passage
 BIN_RATIO = 1.02     # a quantile is within 1 % of an observed value
-SMALL_GROUP = 200    # smaller groups use the merged sketch of their language
+PRIOR = 200          # documents that the limits of a whole language count for beside a source's own
 
 # signal: (smallest distance of a limit from the median, has a lower limit,
 #          (a, b): a text whose count b is small may lie a / sqrt(b) further out, as its ratio varies more)
@@ -134,18 +135,21 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     plain = docs.select(*others, F.col(lang).alias("_lang"), F.col(source).alias("_source"), F.col(text).alias("_text"))
     scored = stored(signals(measure(plain, "_text").drop("_text")), "text-signals")
     by_source = stored(sketch(scored, ["_lang", "_source"]), "signal-sketches")
-    own = limits(by_source, ["_lang", "_source"]).filter(F.col("group_size") >= SMALL_GROUP).alias("own")
+    own = limits(by_source, ["_lang", "_source"]).alias("own")
     wide = limits(merge(by_source, ["_lang"]), ["_lang"]).alias("wide")
     joined = (scored.alias("d")
               .join(own, F.col("d._lang").eqNullSafe(F.col("own._lang"))
                     & F.col("d._source").eqNullSafe(F.col("own._source")), "left")
               .join(wide, F.col("d._lang").eqNullSafe(F.col("wide._lang")), "left"))
+    trust = F.col("own.group_size") / (F.col("own.group_size") + PRIOR)
+
+    def blended(limit: str) -> Column:
+        return trust * F.col(f"own.{limit}") + (1 - trust) * F.col(f"wide.{limit}")
+
     inside = F.lit(True)
     for name, (_, _, (width, count)) in SIGNALS.items():
         slack = width / F.sqrt(F.greatest(F.col(f"d.{count}"), F.lit(1)))
-        top = F.coalesce(F.col(f"own.{name}_max"), F.col(f"wide.{name}_max"))
-        bottom = F.coalesce(F.col(f"own.{name}_min"), F.col(f"wide.{name}_min"))
-        inside &= F.col(f"d.{name}").between(bottom - slack, top + slack)
+        inside &= F.col(f"d.{name}").between(blended(f"{name}_min") - slack, blended(f"{name}_max") + slack)
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     names = [c for c in scored.columns if c not in ("_lang", "_source")]
     return joined.select(*[F.col(f"d.{c}") for c in names], F.col("d._lang").alias(lang),
