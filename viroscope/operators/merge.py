@@ -7,7 +7,8 @@ from its *last* line.  :func:`collapse_duplicates` computes that with
 ``min_by``/``max_by`` over the line order; both are ordinary aggregates, so
 Spark combines them map-side and a key holding a large share of all lines
 costs no more than any other.  :func:`upsert` then merges the collapsed rows
-into the stored table with one outer join on the natural key.
+into the stored table with one outer join on the natural key;
+:func:`split_changes` does so without moving the stored table when the changes are few.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from viroscope.session import ensure_checkpoint_dir
 
 
+FEW = 100_000        # changed rows, of at most a few hundred bytes each, that may be sent to every task
+
+
 def _order(order_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_cols])
 
@@ -81,6 +85,29 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], update_co
     return joined.select(*out, *extra, (~is_stored).alias("is_new"))
 
 
+def split_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str],
+                  update_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows after collapsed ``changes``, and the changes whose key is not stored yet.
+
+    The changes are computed once and counted.  Up to ``FEW`` of them are sent to every task, so
+    that the stored table is read where it lies; more of them are joined by shuffling both sides.
+    """
+    ensure_checkpoint_dir(stored.sparkSession)
+    changes = changes.checkpoint()
+    few = changes.count() <= FEW
+    keys = list(keys)
+
+    def sent(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if few else df
+
+    known = stored.select(*keys).join(sent(changes.select(*keys)), keys, "left_semi").distinct()
+    values = changes.select(*keys, F.struct(*update_cols).alias("_change"))
+    updated = stored.join(sent(values), keys, "left").select(*[
+        F.when(F.col("_change").isNotNull(), F.col(f"_change.{c}")).otherwise(F.col(c)).alias(c)
+        if c in update_cols else F.col(c) for c in stored.columns])
+    return updated, changes.join(known, keys, "left_anti")
+
+
 def max_id(df: DataFrame, id_col: str) -> int:
     """Largest stored id (0 for an empty table); one scalar reaches the driver."""
     value = df.agg(F.max(id_col)).first()[0]

@@ -22,14 +22,15 @@ for taxonomy; mean depth, rpkm, read count and covered fraction for facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viroscope.functions.cleaning import present
-from viroscope.operators.merge import collapse_duplicates, dense_ids, max_id, upsert
+from viroscope.operators.merge import collapse_duplicates, dense_ids, max_id, split_changes
 from viroscope.plans import lines as L
 from viroscope.plans.validation import run_ids, run_status
-from viroscope.schemas import DEFAULT_PLATFORM, DEFAULT_STUDY, SCHEMAS
+from viroscope.schemas import DEFAULTS, ID_COLUMNS, SCHEMAS
+from viroscope.session import at_once
 from viroscope.sources.tables import RawRuns, Warehouse
 
 SAMPLE_UPDATES = ("cohort_type", "read_accession")
@@ -47,16 +48,24 @@ def accepted_only(df: DataFrame, status: DataFrame) -> DataFrame:
     return df.join(status.filter("accepted").select("run_id"), "run_id", "left_semi")
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """``df`` in the declared columns and types of ``table``; a column that it lacks takes its default, or null."""
+    defaults = DEFAULTS[table]
+    return df.select(*[
+        (F.col(f.name) if f.name in df.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+        for f in SCHEMAS[table].fields])
 
 
-def _number_new(merged: DataFrame, table: str, id_col: str, order_cols, stored: DataFrame) -> DataFrame:
-    """Give the new rows of an upsert dense ids above the stored maximum."""
-    old = merged.filter(~F.col("is_new"))
-    new = merged.filter(F.col("is_new")).drop(id_col)
-    new = dense_ids(new, id_col, order_cols, max_id(stored, id_col))
-    return _conform(old, table).unionByName(_conform(new, table))
+def _merge(stored: DataFrame, changes: DataFrame, table: str, keys: list[str], update_cols, order_cols,
+           generated: dict[str, Column] | None = None) -> DataFrame:
+    """``table`` after ``changes``: stored keys take ``update_cols``, new keys get dense ids above the stored maximum.
+
+    ``generated`` holds further columns of new rows.
+    """
+    updated, new = split_changes(stored, changes, keys, update_cols)
+    id_col = ID_COLUMNS[table]
+    new = dense_ids(new.withColumns(generated or {}), id_col, order_cols, max_id(stored, id_col))
+    return conform(updated, table).unionByName(conform(new, table))
 
 
 # --------------------------------------------------------------------------- dimensions
@@ -70,14 +79,9 @@ def sample_changes(raw: RawRuns, status: DataFrame) -> DataFrame:
 def load_samples(raw: RawRuns, stored: DataFrame, status: DataFrame) -> DataFrame:
     """Merged sample table: stored names update cohort and accession, new names
     are inserted with a new id, a random UUID, the load time and defaults."""
-    merged = upsert(stored, sample_changes(raw, status), ["sample_name"], SAMPLE_UPDATES, _cols("dim_samples"))
-    merged = merged.withColumn("sample_uuid", F.when(F.col("is_new"), F.expr("uuid()"))
-                               .otherwise(F.col("sample_uuid")))
-    for c, default in (("sequencing_platform", DEFAULT_PLATFORM), ("study_accession", DEFAULT_STUDY)):
-        merged = merged.withColumn(c, F.when(F.col("is_new"), F.lit(default)).otherwise(F.col(c)))
-    merged = merged.withColumn("created_at", F.when(F.col("is_new"), F.current_timestamp())
-                               .otherwise(F.col("created_at")))
-    return _number_new(merged, "dim_samples", "sample_id", ["first_run_id", "first_line_no"], stored)
+    return _merge(stored, sample_changes(raw, status), "dim_samples", ["sample_name"], SAMPLE_UPDATES,
+                  ["first_run_id", "first_line_no"],
+                  {"sample_uuid": F.expr("uuid()"), "created_at": F.current_timestamp()})
 
 
 def summary_lines(raw: RawRuns, status: DataFrame | None = None) -> DataFrame:
@@ -101,17 +105,15 @@ def taxonomy_changes(raw: RawRuns, status: DataFrame | None) -> DataFrame:
 def load_quality(raw: RawRuns, stored: DataFrame, status: DataFrame, changes: DataFrame | None = None) -> DataFrame:
     """Merged quality table; ``changes`` overrides the collapsed summary lines."""
     changes = quality_changes(raw, status) if changes is None else changes
-    merged = upsert(stored, changes, ["contig_id"], QUALITY_UPDATES,
-                    _cols("dim_quality_benchmarks"))
-    return _number_new(merged, "dim_quality_benchmarks", "quality_id", ["first_run_id", "first_line_no"], stored)
+    return _merge(stored, changes, "dim_quality_benchmarks", ["contig_id"], QUALITY_UPDATES,
+                  ["first_run_id", "first_line_no"])
 
 
 def load_taxonomy(raw: RawRuns, stored: DataFrame, status: DataFrame, changes: DataFrame | None = None) -> DataFrame:
     """Merged taxonomy table; ``changes`` overrides the collapsed summary lines."""
     changes = taxonomy_changes(raw, status) if changes is None else changes
-    merged = upsert(stored, changes, ["contig_id"], TAXONOMY_UPDATES,
-                    _cols("dim_viral_taxonomy"))
-    return _number_new(merged, "dim_viral_taxonomy", "votu_id", ["first_run_id", "first_line_no"], stored)
+    return _merge(stored, changes, "dim_viral_taxonomy", ["contig_id"], TAXONOMY_UPDATES,
+                  ["first_run_id", "first_line_no"])
 
 
 def collapse_summary_duplicates(raw: RawRuns) -> DataFrame:
@@ -166,9 +168,8 @@ def load_metrics(raw: RawRuns, stored: Warehouse, samples: DataFrame, taxonomy:
                .join(taxonomy.select("contig_id", "votu_id"), "contig_id")
                .join(quality.select("contig_id", "quality_id"), "contig_id")
                .drop("sample_name", "contig_id"))
-    merged = upsert(stored.facts, changes, ["sample_id", "votu_id"], METRIC_UPDATES, _cols("fact_votu_metrics"))
-    return _number_new(merged, "fact_votu_metrics", "metric_id",
-                       ["first_run_id", "first_source_path", "first_line_no"], stored.facts)
+    return _merge(stored.facts, changes, "fact_votu_metrics", ["sample_id", "votu_id"], METRIC_UPDATES,
+                  ["first_run_id", "first_source_path", "first_line_no"])
 
 
 def with_names(facts: DataFrame, samples: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -186,12 +187,12 @@ def kept_genes(raw: RawRuns, status: DataFrame) -> DataFrame:
 
 
 def new_gene_rows(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    return _conform(dense_ids(lines, "gene_id", LINE_ORDER, max_id(stored, "gene_id")), "dim_gene_annotations")
+    return conform(dense_ids(lines, "gene_id", LINE_ORDER, max_id(stored, "gene_id")), "dim_gene_annotations")
 
 
 def load_genes(raw: RawRuns, stored: DataFrame, status: DataFrame) -> DataFrame:
     """Stored gene rows plus one new row per kept line of an accepted run."""
-    return _conform(stored, "dim_gene_annotations").unionByName(new_gene_rows(kept_genes(raw, status), stored))
+    return conform(stored, "dim_gene_annotations").unionByName(new_gene_rows(kept_genes(raw, status), stored))
 
 
 def load_genes_replacing(raw: RawRuns, stored: DataFrame, status: DataFrame) -> DataFrame:
@@ -201,7 +202,7 @@ def load_genes_replacing(raw: RawRuns, stored: DataFrame, status: DataFrame) ->
     latest = lines.groupBy("contig_id").agg(F.max("run_id").alias("_latest"))
     newest = lines.join(latest, "contig_id").filter(F.col("run_id") == F.col("_latest")).drop("_latest")
     kept_stored = stored.join(latest.select("contig_id"), "contig_id", "left_anti")
-    return _conform(kept_stored, "dim_gene_annotations").unionByName(new_gene_rows(newest, stored))
+    return conform(kept_stored, "dim_gene_annotations").unionByName(new_gene_rows(newest, stored))
 
 
 # --------------------------------------------------------------------------- whole load
@@ -209,11 +210,13 @@ def load_genes_replacing(raw: RawRuns, stored: DataFrame, status: DataFrame) ->
 
 def merge_runs(raw: RawRuns, stored: Warehouse, status: DataFrame, replace_genes: bool = False) -> Warehouse:
     """The merged warehouse after all accepted runs (lazy apart from id numbering)."""
-    samples = load_samples(raw, stored.samples, status)
-    quality = load_quality(raw, stored.quality, status)
-    taxonomy = load_taxonomy(raw, stored.taxonomy, status)
+    samples, quality, taxonomy, genes = at_once(
+        raw.manifest.sparkSession,
+        lambda: load_samples(raw, stored.samples, status),
+        lambda: load_quality(raw, stored.quality, status),
+        lambda: load_taxonomy(raw, stored.taxonomy, status),
+        lambda: (load_genes_replacing if replace_genes else load_genes)(raw, stored.genes, status))
     facts = load_metrics(raw, stored, samples, taxonomy, quality, status)
-    genes = (load_genes_replacing if replace_genes else load_genes)(raw, stored.genes, status)
     return Warehouse(samples=samples, quality=quality, taxonomy=taxonomy, genes=genes, facts=facts)
 
 

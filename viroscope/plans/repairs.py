@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from viroscope.operators.merge import dense_ids, max_id
 from viroscope.plans import lines as L
-from viroscope.plans.load import accepted_only
-from viroscope.schemas import SCHEMAS, TAXONOMY_DEFAULTS
+from viroscope.plans.load import accepted_only, conform
+from viroscope.schemas import SCHEMAS
 from viroscope.sources.tables import RawRuns, Warehouse
 
 
@@ -31,10 +31,7 @@ def missing_votus(wh: Warehouse) -> DataFrame:
     """Taxonomy rows, with declared defaults, for contigs that only the gene table names."""
     contigs = wh.genes.select("contig_id").distinct().join(wh.taxonomy.select("contig_id"), "contig_id", "left_anti")
     rows = dense_ids(contigs, "votu_id", ["contig_id"], max_id(wh.taxonomy, "votu_id"))
-    given = ("votu_id", "contig_id")
-    return rows.select(*[
-        (F.col(f.name) if f.name in given else F.lit(TAXONOMY_DEFAULTS.get(f.name))).cast(f.dataType).alias(f.name)
-        for f in SCHEMAS["dim_viral_taxonomy"].fields])
+    return conform(rows, "dim_viral_taxonomy")
 
 
 def undetected_metrics(raw: RawRuns, merged: Warehouse, status: DataFrame) -> DataFrame:

@@ -37,11 +37,18 @@ NA_TOKENS = (
     "nan", "null",
 )
 
-# Column defaults declared for columns that no input cell feeds.
-DEFAULT_PLATFORM = "Illumina HiSeq"
-DEFAULT_STUDY = "ERP113632"
-TAXONOMY_DEFAULTS = {"virus_score": 0, "genetic_code": 11, "n_hallmarks": 0, "predicted_taxonomy": "Unclassified",
-                     "genome_type": "dsDNA", "host_type": "Prokaryote"}
+# Values that a new row takes in columns its input does not have.
+DEFAULTS = {
+    "dim_samples": {"sequencing_platform": "Illumina HiSeq", "study_accession": "ERP113632"},
+    "dim_quality_benchmarks": {"completeness": 0, "provirus": False, "gene_count": 0, "viral_genes": 0,
+                               "host_genes": 0},
+    "dim_viral_taxonomy": {"virus_score": 0, "genetic_code": 11, "n_hallmarks": 0,
+                           "predicted_taxonomy": "Unclassified", "genome_type": "dsDNA", "host_type": "Prokaryote"},
+    "dim_gene_annotations": {"genomad_annotation": "Unknown"},
+    "fact_votu_metrics": {"mean_depth": 0, "trimmed_mean_depth": 0, "covered_bases": 0, "covered_fraction": 0,
+                          "coverage_variance": 0, "contig_length": 0, "raw_read_count": 0, "reads_per_base": 0,
+                          "rpkm": 0, "tpm": 0},
+}
 
 TABLES = (
     "dim_samples",

@@ -6,7 +6,10 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, ANSI casts, adaptive execution
@@ -62,6 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def at_once(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs side by side, so that short ones don't leave the cluster idle; their results in order.
+
+    If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one job run."""
     root = ensure_checkpoint_dir(spark)
