@@ -45,12 +45,13 @@ def test_sample_diversity(wh):
         assert (r.evenness is None) == (len(p) < 2)
 
 
-def test_sample_pair_dissimilarity(wh):
+@pytest.mark.parametrize("block", [DV.SAMPLE_BLOCK, 3])
+def test_sample_pair_dissimilarity(wh, block):
     known = {r.sample_id for r in wh.samples.select("sample_id").collect()}
     shares = {s: d for s, d in _shares(wh).items() if s in known}
     want = {(a, b): (len(shares[a].keys() & shares[b]), 1 - sum(min(shares[a][v], shares[b][v]) for v in shares[a].keys() & shares[b]))
             for a in shares for b in shares if a < b and shares[a].keys() & shares[b]}
-    got = {(r.sample_a, r.sample_b): (r.shared_votus, r.bray_curtis) for r in DV.sample_pair_dissimilarity(wh).collect()}
+    got = {(r.sample_a, r.sample_b): (r.shared_votus, r.bray_curtis) for r in DV.sample_pair_dissimilarity(wh, block).collect()}
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1], abs=1e-12) for k in want)
 

@@ -12,21 +12,9 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from datasets import data_dir
+from datasets import data_dir, warehouse_of
 from viroscope.plans import annotations, diversity, genes, marts
-from viroscope.schemas import SCHEMAS, empty_table
-from viroscope.sources.tables import Warehouse, read_warehouse
-
-
-def _warehouse(spark, **tables) -> Warehouse:
-    """A warehouse of the given rows; other columns and tables are empty."""
-    names = {"samples": "dim_samples", "quality": "dim_quality_benchmarks", "taxonomy": "dim_viral_taxonomy",
-             "genes": "dim_gene_annotations", "facts": "fact_votu_metrics"}
-
-    def table(attribute: str, name: str):
-        rows = [tuple(row.get(f.name) for f in SCHEMAS[name].fields) for row in tables.get(attribute, [])]
-        return spark.createDataFrame(rows, SCHEMAS[name]) if rows else empty_table(spark, name)
-    return Warehouse(**{a: table(a, n) for a, n in names.items()})
+from viroscope.sources.tables import read_warehouse
 
 
 def _gene(i, contig, name, start, end, **more):
@@ -52,7 +40,7 @@ def test_overlapping_genes(spark):
                 strands = a.get("strand"), b.get("strand")
                 expected.add((a["contig_id"], a["gene_id"], b["gene_id"], common, common == inner,
                               None if None in strands else strands[0] == strands[1]))
-    found = list(map(tuple, genes.overlapping_genes(_warehouse(spark, genes=rows)).collect()))
+    found = list(map(tuple, genes.overlapping_genes(warehouse_of(spark, genes=rows)).collect()))
     assert len(found) == len(set(found)) and set(found) == expected
 
 
@@ -67,7 +55,7 @@ def test_hallmark_gene_runs(spark):
             _gene(7, "a", "7", 61, 70, gene_number=7, genomad_annotation="B", **mark),
             _gene(8, "a", "7", 61, 70, gene_number=7, virus_hallmark="Unknown"),
             _gene(9, "b", "x", 1, 2, gene_number=None, **mark)]
-    found = sorted(map(tuple, genes.hallmark_gene_runs(_warehouse(spark, genes=rows)).collect()))
+    found = sorted(map(tuple, genes.hallmark_gene_runs(warehouse_of(spark, genes=rows)).collect()))
     assert found == [("a", 1, 2, 2, 5, 20, "tail"), ("a", 4, 4, 1, 31, 40, None), ("a", 6, 7, 2, 51, 70, "B; b")]
 
 
@@ -87,7 +75,7 @@ def test_lineage_rollup(spark):
                 total[node] += f["rpkm"] or 0
                 own[node] += (f["rpkm"] or 0) if n == len(names) else 0
                 seen[node] |= {f["votu_id"]} if f["rpkm"] else set()
-    found = marts.lineage_rollup(_warehouse(spark, taxonomy=taxonomy, samples=samples, facts=facts)).collect()
+    found = marts.lineage_rollup(warehouse_of(spark, taxonomy=taxonomy, samples=samples, facts=facts)).collect()
     assert {(r.lineage, r.level, r.cohort_type): (r.n_votus, r.total_rpkm, r.direct_rpkm) for r in found} == {
         node: (len(seen[node]), total[node], own[node]) for node in total}
     for cohort in ("ND", "NT"):
@@ -101,7 +89,7 @@ def test_rarefied_richness(spark, depth):
     reads[8] = {1: 1_000_000, 2: 1, 3: 5}
     facts = [{"sample_id": s, "votu_id": v, "raw_read_count": n} for s, votus in reads.items() for v, n in votus.items()]
     facts += [{"sample_id": 1, "votu_id": 50, "raw_read_count": -4}, {"sample_id": 9, "votu_id": 1, "raw_read_count": None}]
-    wh = _warehouse(spark, samples=[{"sample_id": s, "sample_name": str(s)} for s in range(1, 11)], facts=facts)
+    wh = warehouse_of(spark, samples=[{"sample_id": s, "sample_name": str(s)} for s in range(1, 11)], facts=facts)
     level = depth or min(sum(votus.values()) for votus in reads.values())
     rows = {r.sample_id: r for r in diversity.rarefied_richness(wh, depth).collect()}
     assert set(rows) == set(range(1, 11))
@@ -136,7 +124,7 @@ def test_annotation_json_profile(spark):
     for i, text in enumerate(VALID):
         walk("$", json.loads(text), i)
     expected["$", "invalid"] = Counter(range(len(INVALID)))
-    wh = _warehouse(spark, taxonomy=[{"votu_id": i, "raw_genomad_annotations": t} for i, t in enumerate([*VALID, *INVALID, None])])
+    wh = warehouse_of(spark, taxonomy=[{"votu_id": i, "raw_genomad_annotations": t} for i, t in enumerate([*VALID, *INVALID, None])])
     parsed = annotations.documents(wh)
     found = {(r.path, r.value_type): (r.n_documents, r.n_values) for r in annotations.annotation_json_profile(parsed).collect()}
     assert found == {key: (len(c), c.total()) for key, c in expected.items()}

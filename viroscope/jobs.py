@@ -25,7 +25,7 @@ from viroscope.plans import runs as R
 from viroscope.plans import validation as V
 from viroscope.session import new_work_folder, snapshot_folder
 from viroscope.sources import tsv
-from viroscope.sources.sinks import commit_folder, materialize_view, write_clustered, write_tables
+from viroscope.sources.sinks import commit_folder, materialize_view, write_along_curve, write_clustered, write_tables
 from viroscope.sources.tables import read_raw, read_table, read_warehouse, table_path
 
 
@@ -229,6 +229,15 @@ def cluster_warehouse_tables(spark: SparkSession, folder: str, out: str | None =
     return read_table(spark, out, "fact_votu_metrics")
 
 
+def interleave_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rewrite the facts so that a filter on samples and one on vOTUs both read few files; return them."""
+    out = _out(spark, "interleaved", out)
+    facts = read_table(spark, folder, "fact_votu_metrics")
+    commit_folder(spark, out, lambda staging: write_along_curve(
+        facts, table_path(staging, "fact_votu_metrics"), ["sample_id", "votu_id"]))
+    return read_table(spark, out, "fact_votu_metrics")
+
+
 def delete_votus(spark: SparkSession, folder: str, contigs: DataFrame, out: str | None = None) -> DataFrame:
     """Delete the requested contigs; write the changed tables to a new folder."""
     result = D.delete_votus(read_warehouse(spark, folder), contigs)

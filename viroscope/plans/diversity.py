@@ -13,6 +13,7 @@ from viroscope.schemas import CASE_COHORT, CONTROL_COHORT
 from viroscope.sources.tables import Warehouse
 
 RANK_BLOCK = 100_000        # ranks that one task of the adjustment looks at together
+SAMPLE_BLOCK = 1_000        # samples with the same vOTU that meet under one join key
 
 
 def _shares(wh: Warehouse) -> DataFrame:
@@ -55,16 +56,23 @@ def rarefied_richness(wh: Warehouse, depth: int | None = None) -> DataFrame:
         F.when(total >= F.col("depth"), F.coalesce("expected", F.lit(0.0))).alias("expected_richness"))
 
 
-def sample_pair_dissimilarity(wh: Warehouse) -> DataFrame:
+def sample_pair_dissimilarity(wh: Warehouse, block: int = SAMPLE_BLOCK) -> DataFrame:
     """Bray-Curtis dissimilarity of all pairs of samples that share a vOTU.
 
     Samples meet at the vOTUs they share only, and each task adds up its pairs before
-    they are shuffled, so what moves grows with the result.
+    they are shuffled, so what moves grows with the result.  The samples of a widespread
+    vOTU are dealt into blocks of about ``block``; every two blocks meet under a key of
+    their own, so its pairs are spread over many tasks.
     """
-    shares = _shares(wh).join(wh.samples.select("sample_id", "cohort_type"), "sample_id")
-    a = shares.select("votu_id", F.col("sample_id").alias("sample_a"), F.col("p").alias("_pa"))
-    b = shares.select("votu_id", F.col("sample_id").alias("sample_b"), F.col("p").alias("_pb"))
-    pairs = a.join(b, "votu_id").filter("sample_a < sample_b").groupBy("sample_a", "sample_b").agg(
+    shares = _shares(wh).join(wh.samples.select("sample_id"), "sample_id")
+    blocks = shares.groupBy("votu_id").agg(F.ceil(F.count("*") / block).cast("bigint").alias("_blocks"))
+    shares = shares.join(blocks, "votu_id").withColumn("_own", F.pmod(F.xxhash64("sample_id"), "_blocks"))
+    a = shares.select("votu_id", F.col("_own").alias("_first"), F.explode(F.expr("sequence(_own, _blocks - 1)")).alias("_second"),
+                      F.col("sample_id").alias("_a"), F.col("p").alias("_pa"))
+    b = shares.select("votu_id", F.explode(F.expr("sequence(0L, _own)")).alias("_first"), F.col("_own").alias("_second"),
+                      F.col("sample_id").alias("_b"), F.col("p").alias("_pb"))
+    pairs = a.join(b, ["votu_id", "_first", "_second"]).filter("_first < _second OR _a < _b").groupBy(
+        F.least("_a", "_b").alias("sample_a"), F.greatest("_a", "_b").alias("sample_b")).agg(
         F.count("*").alias("shared_votus"), F.sum(F.least("_pa", "_pb")).alias("_common"))
     cohorts = wh.samples.select("sample_id", "cohort_type")
     return (pairs.join(cohorts.toDF("sample_a", "_cohort_a"), "sample_a")

@@ -12,9 +12,13 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viroscope.functions.curve import curve_key
 from viroscope.sources.tables import table_path
 
+CURVE_BITS = 16             # each column's range is cut into 2^16 cells
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -107,6 +111,24 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], range_partition:
     out.sortWithinPartitions(*keys).write.mode(mode).parquet(path)
 
 
+def write_along_curve(df: DataFrame, path: str, columns: list[str], files: int | None = None) -> None:
+    """Lay a table out so that a filter on any one of ``columns`` skips most files.
+
+    Each column's range is cut into equal cells, which suits ids that are dense.  A null counts as
+    the smallest value.  Without ``files`` their number follows ``spark.sql.shuffle.partitions``.
+    """
+    ends = df.agg(*[f(c).cast("double").alias(f"{name}{i}") for i, c in enumerate(columns)
+                    for name, f in (("low", F.min), ("high", F.max))]).first()
+    top = (1 << CURVE_BITS) - 1
+    cells = []
+    for i, c in enumerate(columns):
+        low, width = ends[f"low{i}"] or 0.0, (ends[f"high{i}"] or 0.0) - (ends[f"low{i}"] or 0.0)
+        cells.append(F.coalesce(F.floor((F.col(c).cast("double") - low) / (width or 1.0) * top), F.lit(0)))
+    key = curve_key(cells, CURVE_BITS)
+    ranged = df.repartitionByRange(files, key) if files else df.repartitionByRange(key)
+    ranged.sortWithinPartitions(key).write.parquet(path)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, in order; none if it does not exist."""
     fs, p = _fs(spark, path)
