@@ -16,6 +16,7 @@ frequent ones are broadcast.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -176,16 +177,23 @@ def train(docs: DataFrame, text: str, sizes: np.ndarray, n_tokens: int, rounds:
                 "change": pa.array([x.tobytes() for x in change], pa.binary())})
 
         def mean(table: pa.Table) -> pa.Table:
+            table = table.sort_by("task")
             total, change = np.full(BLOCK, 1e-6), np.zeros(BLOCK)
-            for row in table.sort_by("task").to_pylist():
-                trust = np.frombuffer(row["trust"], np.float16).astype(float)
+            for row in table.to_pylist():
+                number = f"<f{len(row['trust']) // BLOCK}"      # tasks send short numbers, teams longer ones
+                trust = np.frombuffer(row["trust"], number).astype(float)
                 total += trust
-                change += trust * np.frombuffer(row["change"], np.float16)
-            return pa.table({"block": table["block"][:1], "change": pa.array(
-                [(change / total).astype(np.float32).tobytes()], pa.binary())})
-
-        found = (texts.mapInArrow(learned, "block int, task int, trust binary, change binary")
-                 .groupBy("block").applyInArrow(mean, "block int, change binary").collect())
+                change += trust * np.frombuffer(row["change"], number)
+            return pa.table({"block": table["block"][:1], "task": table["task"][:1],
+                             "trust": pa.array([total.astype(np.float32).tobytes()], pa.binary()),
+                             "change": pa.array([(change / total).astype(np.float32).tobytes()], pa.binary())})
+
+        # tasks are averaged in teams and then the teams, so no group holds more than the root of their number
+        columns = "block int, task int, trust binary, change binary"
+        teams = 1 + math.isqrt(n_tokens // SHARE)
+        found = (texts.mapInArrow(learned, columns)
+                 .groupBy("block", F.col("task") % teams).applyInArrow(mean, columns)
+                 .groupBy("block").applyInArrow(mean, columns).select("block", "change").collect())
         change = np.concatenate([np.frombuffer(row["change"], np.float32) for row in sorted(found)])
         model = Model(sizes, model.weights + change)
     return model
